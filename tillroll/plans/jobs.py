@@ -276,3 +276,84 @@ def customer_profiles(spark, path, ids: DataFrame | None = None):
     if ids is None:
         ids = w.customers.select("tenant_id", "id").withColumnRenamed("id", "customer_id")
     return S.customer_profiles(w.customers, w.receipts, ids, AS_OF)
+
+
+# ------------------------------------------------------------------ exports and loading
+
+def parse_export_fields(spark, path):
+    from tillroll.sources import exports as E
+    return E.parse_export_fields(_w(spark, path).export_lines)
+
+
+def export_rejects(spark, path):
+    from tillroll.sources import exports as E
+    return E.export_rejects(_w(spark, path).export_lines)
+
+
+def export_inventory(spark, path):
+    from tillroll.sources import exports as E
+    return E.export_inventory(_w(spark, path).export_lines)
+
+
+def merge_dimension_exports(spark, path):
+    from tillroll.operators import ingest as I
+    w = _w(spark, path)
+    dims = {k: w.table(k) for k in ("customer_groups", "employees", "stores", "products", "discounts")}
+    return I.merge_dimension_exports(w.export_lines, w.tenants, dims)
+
+
+def merge_customer_exports(spark, path):
+    from tillroll.operators import ingest as I
+    w = _w(spark, path)
+    return I.merge_customer_exports(w.export_lines, w.tenants, w.customers)
+
+
+def merge_receipt_exports(spark, path):
+    from tillroll.operators import ingest as I
+    w = _w(spark, path)
+    return I.merge_receipt_exports(w.export_lines, w.tenants, w.receipts)
+
+
+def append_line_exports(spark, path):
+    from tillroll.operators import ingest as I
+    w = _w(spark, path)
+    return I.append_line_exports(w.export_lines, w.tenants, w.receipt_lines)
+
+
+def card_identifiers_from_exports(spark, path):
+    from tillroll.operators import ingest as I
+    w = _w(spark, path)
+    return I.card_identifiers_from_exports(w.export_lines, w.tenants)
+
+
+def bonus_ledger_from_exports(spark, path):
+    from tillroll.operators import ingest as I
+    w = _w(spark, path)
+    return I.bonus_ledger_from_exports(w.export_lines, w.tenants)
+
+
+def bonus_balances_from_exports(spark, path):
+    from tillroll.operators import ingest as I
+    w = _w(spark, path)
+    return I.bonus_balances_from_exports(w.export_lines, w.tenants)
+
+
+def replace_tenant_facts(spark, path, tenant_code: str | None = None, batch_id: int | None = None):
+    """Reload one tenant from one delivery; by default the latest delivery of the
+    tenant whose code sorts first."""
+    from pyspark.sql import functions as F
+
+    from tillroll.operators import ingest as I
+    w = _w(spark, path)
+    el = w.export_lines
+    if tenant_code is None or batch_id is None:
+        row = (el.groupBy("tenant_code", "batch_id").agg(F.max("exported_at").alias("t"))
+               .orderBy("tenant_code", F.col("t").desc(), F.col("batch_id").desc()).first())
+        tenant_code, batch_id = row["tenant_code"], row["batch_id"]
+    return I.replace_tenant_facts(el, w.tenants, w.receipts, tenant_code, batch_id)
+
+
+def import_tenant_exports(spark, path):
+    from tillroll.operators import ingest as I
+    w = _w(spark, path)
+    return I.import_report(w.export_lines, w.tenants)

@@ -132,7 +132,7 @@ def decode_lines(export_lines: DataFrame) -> DataFrame:
     body = F.regexp_replace(stripped, ";+$", "")
     return export_lines.select(
         "*", undecodable.alias("undecodable"), text.alias("text"),
-        (stripped == F.lit("")).alias("blank"),
+        F.coalesce(stripped == F.lit(""), F.lit(False)).alias("blank"),
         F.split(body, ";", -1).alias("parts"))
 
 
