@@ -357,3 +357,43 @@ def import_tenant_exports(spark, path):
     from tillroll.operators import ingest as I
     w = _w(spark, path)
     return I.import_report(w.export_lines, w.tenants)
+
+
+# ------------------------------------------------------------------ classification
+
+def classification_candidates(spark, path):
+    from tillroll.operators import classify as K
+    return K.classification_candidates(_w(spark, path).products)
+
+
+def classification_batches(spark, path):
+    from tillroll.operators import classify as K
+    return K.classification_batches(_w(spark, path).products)
+
+
+def parse_model_replies(spark, path):
+    from tillroll.operators import classify as K
+    return K.parse_model_replies(_w(spark, path).model_calls)
+
+
+def normalize_category_labels(spark, path):
+    from tillroll.operators import classify as K
+    return K.normalize_category_labels(_w(spark, path).model_calls)
+
+
+def apply_model_classifications(spark, path):
+    from tillroll.operators import classify as K
+    w = _w(spark, path)
+    return K.apply_model_classifications(w.products, w.model_calls)
+
+
+def classification_call_summary(spark, path):
+    from tillroll.operators import classify as K
+    return K.classification_call_summary(_w(spark, path).model_calls)
+
+
+def classify_products(spark, path, model=None):
+    """Classify unclassified products; without a model, the keyword stand-in answers."""
+    from tillroll.operators import classify as K
+    updated, _ = K.classify_products(_w(spark, path).products, model or K.KeywordModel())
+    return updated
