@@ -397,3 +397,33 @@ def classify_products(spark, path, model=None):
     from tillroll.operators import classify as K
     updated, _ = K.classify_products(_w(spark, path).products, model or K.KeywordModel())
     return updated
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_folder(spark) -> str:
+    import uuid
+
+    from tillroll.session import checkpoint_dir
+    return f"{checkpoint_dir(spark).rstrip('/')}/tillroll-streams/{uuid.uuid4().hex}"
+
+
+def stream_hourly_sales(spark, path, out_dir: str | None = None):
+    """Run the hourly sales stream over the warehouse's receipt files to the end
+    of the available input and return the folded hourly table."""
+    from tillroll.streaming import jobs as ST
+    out = out_dir or _stream_folder(spark)
+    q = ST.run_hourly_sales(spark, path, out, pattern="receipts*.parquet")
+    q.awaitTermination()
+    return ST.hourly_sales_result(spark, out)
+
+
+def stream_export_ingest(spark, path, out_dir: str | None = None):
+    """Run the export-ingest stream over the warehouse's export files and return
+    the resulting receipts table."""
+    from tillroll.streaming import jobs as ST
+    w = _w(spark, path)
+    out = out_dir or _stream_folder(spark)
+    q = ST.run_export_ingest(spark, path, w.tenants, out, pattern="export_lines*.parquet")
+    q.awaitTermination()
+    return ST.ingested_receipts(spark, w.receipts, out)
