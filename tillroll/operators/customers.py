@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import labels as L
 from tillroll.functions.exprs import (
-    DAY_MICROS, as_of_literal, band, days_between, floor_div, micros_between, round_half,
+    DAY_MICROS, as_of_literal, band, days_between, floor_div, round_half,
 )
 
 DEFAULT_AS_OF = "2025-01-01"
@@ -450,3 +450,92 @@ def rfm_segment_summary(receipts, as_of=DEFAULT_AS_OF) -> DataFrame:
     return (seg.groupBy("tenant_id", "rfm_segment")
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.sum("revenue").cast("decimal(38,2)").alias("total_revenue")))
+
+
+def monthly_lifecycle_snapshots(receipts: DataFrame, first: str = "2021-02-01", last: str = "2025-01-01") -> DataFrame:
+    """Back-test: lifecycle stage counts per tenant at the start of every month.
+
+    For an as_of at a month start, a buyer's state depends on prefix aggregates of
+    the receipts before it: count, first and last time, revenue and the sum and
+    number of gaps. These are built once per (buyer, active month) from the
+    per-day reduction, accumulated over the buyer's months (a window bounded by
+    the calendar), and each month's state is carried to the snapshots up to the
+    buyer's next active month. The work is one row per buyer and snapshot after
+    the first purchase, never one pass over all receipts per snapshot.
+    """
+    orders = (receipts.filter(F.col("customer_id").isNotNull())
+              .select("tenant_id", "customer_id", "transaction_date",
+                      F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)")).alias("amount")))
+    day = (orders.groupBy(*KEY, F.to_date("transaction_date").alias("day"))
+           .agg(F.count(F.lit(1)).alias("n_day"), F.min("transaction_date").alias("day_first"),
+                F.max("transaction_date").alias("day_last"), F.sum("amount").alias("rev_day")))
+    wd = Window.partitionBy(*KEY).orderBy("day")
+    day = day.withColumn("prev_last", F.lag("day_last").over(wd))
+    cross = F.when(F.col("prev_last").isNotNull(), days_between(F.col("prev_last"), F.col("day_first")))
+    month = (day.groupBy(*KEY, F.trunc("day", "month").alias("month")).agg(
+        F.sum("n_day").alias("n_m"), F.min("day_first").alias("first_m"), F.max("day_last").alias("last_m"),
+        F.sum("rev_day").alias("rev_m"), F.sum(F.coalesce(cross, F.lit(0))).alias("gap_sum_m"),
+        F.sum(F.col("n_day") - 1 + F.when(cross.isNotNull(), 1).otherwise(0)).alias("gap_n_m")))
+    wm = Window.partitionBy(*KEY).orderBy("month")
+    run = Window.partitionBy(*KEY).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_snap = F.to_date(F.lit(last))
+    state = month.select(
+        *KEY, "month", "last_m",
+        F.min("first_m").over(run).alias("first_ts"),
+        F.sum("rev_m").over(run).alias("revenue"),
+        F.sum("gap_sum_m").over(run).alias("gap_sum"),
+        F.sum("gap_n_m").over(run).alias("gap_n"),
+        F.coalesce(F.lead("month").over(wm), F.add_months(last_snap, 1)).alias("next_month"))
+    # Snapshots covered by this state: the month after it up to the next active month.
+    start = F.greatest(F.add_months(F.col("month"), 1), F.to_date(F.lit(first)))
+    stop = F.least(F.col("next_month"), last_snap)
+    snaps = state.filter(start <= stop).select(
+        "*", F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))).alias("as_of"))
+    as_of_ts = F.col("as_of").cast("timestamp_ntz")
+    age = days_between(F.col("first_ts"), as_of_ts)
+    recency = days_between(F.col("last_m"), as_of_ts)
+    avg_gap = F.when(F.col("gap_n") > 0, F.col("gap_sum") / F.col("gap_n")).otherwise(age.cast("double"))
+    factor = F.when(avg_gap > 0, recency / avg_gap).otherwise(recency / F.lit(30.0))
+    stage = (F.when(age <= L.NEW_CUSTOMER_DAYS, F.lit(L.STAGE_NEW))
+             .when((factor >= L.SLEEPING_THRESHOLD) & (factor < L.CHURNED_THRESHOLD), F.lit(L.STAGE_SLEEPING))
+             .when(factor >= L.CHURNED_THRESHOLD, F.lit(L.STAGE_CHURNED))
+             .otherwise(F.lit(L.STAGE_ACTIVE)))
+    return (snaps.groupBy("tenant_id", "as_of", stage.alias("lifecycle_stage"))
+            .agg(F.count(F.lit(1)).alias("buyers"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
+
+
+_TENANT_LEVEL = ["abc_segment", "abc_xyz_segment", "profit_contribution", "cumulative_percentile"]
+
+
+def tenant_level_columns(metrics: DataFrame, approx_quantiles: bool = False) -> DataFrame:
+    """Recompute the columns that depend on the whole tenant (revenue quantiles and
+    share) from stored total_revenue, which is exact to the cent, and xyz_segment."""
+    base = metrics.drop(*_TENANT_LEVEL).withColumn("revenue", F.col("total_revenue"))
+    rev = F.col("revenue").cast("double")
+    q = (F.percentile_approx(rev, [0.5, 0.8], 100000) if approx_quantiles
+         else F.percentile(rev, F.array(F.lit(0.5), F.lit(0.8))))
+    tenant = base.groupBy("tenant_id").agg(q.alias("q"), F.sum("revenue").alias("tenant_revenue"))
+    c = base.join(F.broadcast(tenant), "tenant_id")
+    abc = F.when(rev >= F.col("q")[1], F.lit("A")).when(rev >= F.col("q")[0], F.lit("B")).otherwise(F.lit("C"))
+    share = F.when(F.col("tenant_revenue") > 0, rev / F.col("tenant_revenue").cast("double")).otherwise(F.lit(0.0))
+    out = c.select("*", abc.alias("abc_segment"), F.concat(abc, F.col("xyz_segment")).alias("abc_xyz_segment"),
+                   round_half(share, 4).alias("profit_contribution"),
+                   round_half(share * 100, 2).alias("cumulative_percentile"))
+    return out.select(*metrics.columns)
+
+
+def refresh_customer_metrics(previous: DataFrame, receipts: DataFrame, lines: DataFrame, products: DataFrame,
+                             since, as_of=DEFAULT_AS_OF, calculated_at=None) -> DataFrame:
+    """Upsert the metric rows of buyers touched by receipts loaded at or after ``since``.
+
+    Per-buyer metrics are recomputed only for touched buyers (their receipts are
+    selected with a semi-join); other rows are kept; the tenant-level columns are
+    then recomputed for every buyer from stored exact revenue. With the same
+    ``as_of`` the result equals a full rebuild (apart from calculated_at).
+    """
+    touched = (receipts.filter((F.col("loaded_at") >= as_of_literal(since)) & F.col("customer_id").isNotNull())
+               .select(*KEY).distinct())
+    mine = receipts.join(touched, KEY, "left_semi")
+    fresh = customer_metrics(mine, lines, products, as_of, calculated_at)
+    kept = previous.join(touched, KEY, "left_anti")
+    return tenant_level_columns(kept.unionByName(fresh.select(*previous.columns)))

@@ -427,3 +427,51 @@ def stream_export_ingest(spark, path, out_dir: str | None = None):
     q = ST.run_export_ingest(spark, path, w.tenants, out, pattern="export_lines*.parquet")
     q.awaitTermination()
     return ST.ingested_receipts(spark, w.receipts, out)
+
+
+# ------------------------------------------------------------------ models, back-tests, plans
+
+def product_category_model(spark, path):
+    from tillroll.operators import category_model as M
+    return M.product_category_model(_w(spark, path).products)
+
+
+def approx_monthly_buyers(spark, path):
+    return T.approx_monthly_buyers(_w(spark, path).receipts)
+
+
+def monthly_lifecycle_snapshots(spark, path):
+    return C.monthly_lifecycle_snapshots(_w(spark, path).receipts)
+
+
+REFRESH_SINCE = "2024-12-01"
+
+
+def refresh_customer_metrics(spark, path, since: str = REFRESH_SINCE):
+    """The metric table as of a rebuild over receipts loaded before ``since``,
+    refreshed with the receipts loaded since then."""
+    from pyspark.sql import functions as F
+    w = _w(spark, path)
+    receipts, lines, products = w.receipts, w.receipt_lines, w.products
+    earlier = receipts.filter(F.col("loaded_at") < F.lit(since).cast("timestamp_ntz"))
+    previous = C.customer_metrics(earlier, lines, products, AS_OF)
+    return C.refresh_customer_metrics(previous, receipts, lines, products, since, AS_OF)
+
+
+def product_report_snapshot(spark, path):
+    from tillroll.plans import bundles as B
+    w = _w(spark, path)
+    return B.product_report_snapshot(w.receipts, w.receipt_lines, w.products, as_of=AS_OF)
+
+
+def report_bundles(spark, path):
+    from tillroll.plans import bundles as B
+    w = _w(spark, path)
+    return B.bundle_row_counts(B.report_bundles(w.receipts, w.receipt_lines, w.products, AS_OF))
+
+
+def nightly_refresh(spark, path, out_root: str | None = None):
+    from tillroll.plans import bundles as B
+    from tillroll.session import checkpoint_dir
+    out = out_root or f"{checkpoint_dir(spark).rstrip('/')}/tillroll-nightly"
+    return B.nightly_refresh(spark, path, out, AS_OF)
