@@ -105,10 +105,11 @@ def top_k(df: DataFrame, partition_cols, order_cols, k: int | None,
 def receipt_pct(amount: Column, before: Column) -> Column:
     """Discount percentage of a receipt: 100·(before − amount)/before when before > 0, else 0.
 
-    NULL when amount is NULL and before > 0.
+    NULL when amount is NULL and before > 0. Computed in decimal arithmetic, so a
+    discount of exactly 5 % is exactly 5 when tested against band edges.
     """
-    return F.when(before > 0, F.lit(100.0) * (before - amount).cast("double") / before.cast("double")
-                  ).otherwise(F.lit(0.0))
+    return F.when(before > 0, (F.lit(100) * (before - amount) / before).cast("decimal(38,8)")
+                  ).otherwise(F.lit(0).cast("decimal(38,8)"))
 
 
 def is_discounted(amount: Column, before: Column) -> Column:
