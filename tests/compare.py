@@ -17,7 +17,7 @@ WAREHOUSE_TABLES = ("tenants", "customer_groups", "employees", "stores", "discou
 MACROS = """
 CREATE OR REPLACE MACRO rh(x, n) AS
   CASE WHEN x IS NULL THEN NULL
-       ELSE sign(x) * floor(abs(x::DOUBLE) * pow(10, n) + 0.5 + 1e-7) / pow(10, n) END;
+       ELSE sign(x) * floor(abs(x::DOUBLE) * pow(10, n) + 0.5 + 1e-6) / pow(10, n) END;
 """
 
 
