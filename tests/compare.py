@@ -7,6 +7,7 @@ import decimal
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 WAREHOUSE_TABLES = ("tenants", "customer_groups", "employees", "stores", "discounts", "products", "customers",
@@ -31,8 +32,12 @@ def duckdb_connection(warehouse: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
+        if v is None:
+            return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):

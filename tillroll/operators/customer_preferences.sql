@@ -5,7 +5,7 @@ WITH j AS (
 ), jp AS (
     SELECT j.*, p.name, p.category FROM j JOIN products p ON p.tenant_id = j.tenant_id AND p.id = j.product_id
 ), sku AS (
-    SELECT tenant_id, customer_id, first(name ORDER BY units DESC, product_id) AS favorite_sku, count(*) AS sku_diversity
+    SELECT tenant_id, customer_id, arg_min(name, (-units, product_id)) AS favorite_sku, count(*) AS sku_diversity
     FROM jp GROUP BY 1, 2
 ), cu AS (
     SELECT tenant_id, customer_id, category, sum(units) AS units FROM jp
