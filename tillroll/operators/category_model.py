@@ -33,7 +33,8 @@ def normalized_name(name: Column) -> Column:
 def name_terms(name: Column) -> Column:
     """Words of the normalised name, their four-letter stems, and the leading
     word (the product type) tagged by position."""
-    words = F.filter(F.split(normalized_name(name), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
+    words = F.filter(F.split(normalized_name(F.coalesce(name, F.lit(""))), r"[^\p{L}\p{N}]+"),
+                     lambda w: F.length(w) > 0)
     letters = F.filter(words, lambda w: w.rlike(r"^\p{L}"))
     stems = F.transform(letters, lambda w: F.concat(F.lit("~"), F.substring(w, 1, 4)))
     lead = F.slice(letters, 1, 1)
