@@ -55,22 +55,26 @@ def customer_orders(receipts: DataFrame, lines: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ base stats
 
-def _order_stats(orders: DataFrame, as_of) -> DataFrame:
-    """One aggregate per buyer: count, sums, extremes, std and trend periods."""
+def _buyer_days(orders: DataFrame, as_of) -> DataFrame:
+    """Receipts of buyers reduced to one row per (tenant, customer, day).
+
+    Carries every partial sum the metrics need, so receipts are read and shuffled
+    once; a hot card is spread over its purchase days by the shuffle key.
+    """
     t = as_of_literal(as_of)
     ts = F.col("transaction_date")
     recent = ts >= F.timestamp_add("DAY", F.lit(-90), t)
     prev = (ts >= F.timestamp_add("DAY", F.lit(-180), t)) & ~recent
     amt = F.col("amount")
-    return orders.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(amt).alias("revenue"),
-        F.sum("items_count").alias("items"),
-        F.min(ts).alias("first_ts"),
-        F.max(ts).alias("last_ts"),
-        F.max(amt).alias("max_amount"),
-        F.min(amt).alias("min_amount"),
-        F.stddev_pop(amt.cast("double")).alias("std_amount"),
+    return orders.groupBy(*KEY, F.to_date(ts).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_day"),
+        F.sum(amt).alias("rev_day"),
+        F.sum(amt * amt).alias("sq_day"),
+        F.sum("items_count").alias("items_day"),
+        F.min(ts).alias("day_first"),
+        F.max(ts).alias("day_last"),
+        F.max(amt).alias("max_day"),
+        F.min(amt).alias("min_day"),
         F.count_if(recent).alias("recent_n"),
         F.sum(F.when(recent, amt)).alias("recent_rev"),
         F.count_if(prev).alias("prev_n"),
@@ -78,49 +82,65 @@ def _order_stats(orders: DataFrame, as_of) -> DataFrame:
     )
 
 
-def _gap_stats(orders: DataFrame) -> DataFrame:
-    """Gaps in whole days between consecutive purchases, per buyer.
+def _buyer_stats(orders: DataFrame, as_of) -> DataFrame:
+    """Per buyer: counts, sums, extremes, trend periods and purchase gaps.
 
-    Receipts are first reduced to (tenant, customer, day): the count and the
-    first and last time of the day. Consecutive receipts within one day are
-    0 days apart; the first receipt of a day is days(last receipt of the previous
-    purchase day, first receipt of this day) after its predecessor. The window runs
-    over purchase days only, so its partitions are bounded by the calendar.
+    Gaps are whole days between consecutive receipts. Receipts on the same day
+    are 0 days apart, so a day with k receipts contributes k − 1 zero gaps; the
+    first receipt of a day is days(last receipt of the previous purchase day,
+    first receipt of this day) after its predecessor. The only window runs over a
+    buyer's purchase days, so its partitions are bounded by the calendar. The
+    standard deviation of checks comes from exact decimal sums of squares.
     """
-    day = (orders.groupBy(*KEY, F.to_date("transaction_date").alias("day"))
-           .agg(F.count(F.lit(1)).alias("n_day"),
-                F.min("transaction_date").alias("day_first"),
-                F.max("transaction_date").alias("day_last")))
+    day = _buyer_days(orders, as_of)
     w = Window.partitionBy(*KEY).orderBy("day")
     day = day.withColumn("prev_last", F.lag("day_last").over(w))
-    cross_gap = days_between(F.col("prev_last"), F.col("day_first"))
-    # Every day contributes (n_day - 1) zero gaps and, unless it is the first day,
-    # one gap to the previous purchase day.
-    gaps = day.select(
-        *KEY, "day", "n_day",
-        F.explode(F.array(
-            F.struct(F.lit(0).cast("long").alias("gap"), (F.col("n_day") - 1).alias("w")),
-            F.struct(cross_gap.alias("gap"),
-                     F.when(F.col("prev_last").isNotNull(), F.lit(1)).otherwise(F.lit(0))
-                     .cast("long").alias("w")),
-        )).alias("g"))
-    gaps = gaps.select(*KEY, "day", F.col("g.gap").alias("gap"), F.col("g.w").alias("w"))
-    weighted = gaps.filter(F.col("w") > 0)
-    stats = weighted.groupBy(*KEY).agg(
-        F.sum("w").alias("gap_n"),
-        F.sum(F.col("gap") * F.col("w")).alias("gap_sum"),
-        F.sum(F.col("gap") * F.col("gap") * F.col("w")).cast("decimal(38,0)").alias("gap_sumsq"),
-        F.percentile(F.col("gap"), F.lit(0.5), F.col("w")).alias("gap_median"),
+    cross = F.when(F.col("prev_last").isNotNull(), days_between(F.col("prev_last"), F.col("day_first")))
+    day = day.withColumn("cross_gap", cross)
+    # Each day contributes (n_day - 1) zero gaps and, unless it is the first day, one
+    # gap; both enter the weighted median as (gap, weight) pairs next to the day row.
+    gap_w = F.col("n_day") - 1 + F.when(F.col("cross_gap").isNotNull(), 1).otherwise(0)
+    pairs = F.array(
+        F.struct(F.lit(0).cast("long").alias("g"), (F.col("n_day") - 1).cast("long").alias("w")),
+        F.struct(F.coalesce(F.col("cross_gap"), F.lit(0)).cast("long").alias("g"),
+                 F.when(F.col("cross_gap").isNotNull(), 1).otherwise(0).cast("long").alias("w")))
+    day = day.select("*", gap_w.alias("gap_w"), F.posexplode(pairs).alias("pos", "e"))
+
+    def once(c):
+        """A day-level value, counted on the day's first exploded row only."""
+        return F.when(F.col("pos") == 0, c)
+
+    stats = day.groupBy(*KEY).agg(
+        F.sum(once(F.col("n_day"))).alias("n"),
+        F.sum(once(F.col("rev_day"))).alias("revenue"),
+        F.sum(once(F.col("sq_day"))).alias("revenue_sq"),
+        F.sum(once(F.col("items_day"))).alias("items"),
+        F.min("day_first").alias("first_ts"),
+        F.max("day_last").alias("last_ts"),
+        F.max("max_day").alias("max_amount"),
+        F.min("min_day").alias("min_amount"),
+        F.sum(once(F.col("recent_n"))).alias("recent_n"),
+        F.sum(once(F.col("recent_rev"))).alias("recent_rev"),
+        F.sum(once(F.col("prev_n"))).alias("prev_n"),
+        F.sum(once(F.col("prev_rev"))).alias("prev_rev"),
+        F.count_distinct(F.trunc("day", "month")).alias("active_months"),
+        F.sum(once(F.col("gap_w"))).alias("gap_n"),
+        F.sum(once(F.coalesce(F.col("cross_gap"), F.lit(0)))).alias("gap_sum"),
+        F.sum(once(F.coalesce(F.col("cross_gap") * F.col("cross_gap"), F.lit(0)))).cast("decimal(38,0)")
+        .alias("gap_sumsq"),
+        F.percentile(F.col("e.g"), F.lit(0.5), F.col("e.w")).alias("gap_median"),
     )
-    months = (day.groupBy(*KEY)
-              .agg(F.count_distinct(F.trunc("day", "month")).alias("active_months")))
-    return months.join(stats, KEY, "left")
+    n = F.col("n").cast("decimal(38,0)")
+    # Population variance of checks: (n·Σx² − (Σx)²) / n², exact in decimal.
+    var_num = n * F.col("revenue_sq") - F.col("revenue") * F.col("revenue")
+    std_amount = F.sqrt(F.greatest(F.lit(0.0), var_num.cast("double"))) / F.col("n")
+    return stats.withColumn("std_amount", std_amount)
 
 
 def _core(orders: DataFrame, as_of) -> DataFrame:
     """Unrounded basic, RFM, cadence, lifecycle, value, churn and trend metrics."""
     t = as_of_literal(as_of)
-    s = _order_stats(orders, as_of).join(_gap_stats(orders), KEY, "inner")
+    s = _buyer_stats(orders, as_of)
     n = F.col("n")
     rev = F.col("revenue")
     recency = days_between(F.col("last_ts"), t)
@@ -362,14 +382,15 @@ def customer_trends(receipts, as_of=DEFAULT_AS_OF) -> DataFrame:
     return core.select(*KEY, *_trend_cols())
 
 
-def customer_preferences(receipts, lines, products) -> DataFrame:
-    """Favourite product and category by units, diversity and cross-sell potential.
+def _preference_parts(receipts, lines, products) -> tuple[DataFrame, DataFrame]:
+    """Favourite product and product count, and favourite category and category
+    count, per buyer with joined lines.
 
     Units are summed per (tenant, customer, product) before products are joined,
     so the hot carrier-bag product reaches the join as one row per buyer.
     """
-    buyers = receipts.filter(F.col("customer_id").isNotNull())
-    r = buyers.select("tenant_id", F.col("id").alias("rid"), "customer_id")
+    r = (receipts.filter(F.col("customer_id").isNotNull())
+         .select("tenant_id", F.col("id").alias("rid"), "customer_id"))
     units = (lines.join(r, (lines.tenant_id == r.tenant_id) & (lines.transaction_id == r.rid))
              .groupBy(lines.tenant_id, "customer_id", "product_id")
              .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("units")))
@@ -383,15 +404,25 @@ def customer_preferences(receipts, lines, products) -> DataFrame:
            .groupBy(*KEY).agg(
                F.min_by("category", F.struct(-F.col("units"), F.col("category"))).alias("favorite_category"),
                F.count(F.lit(1)).alias("category_diversity")))
-    all_buyers = buyers.select(*KEY).distinct()
-    out = all_buyers.join(sku, KEY, "left").join(cat, KEY, "left")
+    return sku, cat
+
+
+def _with_preferences(buyers: DataFrame, sku: DataFrame, cat: DataFrame) -> DataFrame:
+    out = buyers.join(sku, KEY, "left").join(cat, KEY, "left")
     cd = F.coalesce(F.col("category_diversity"), F.lit(0))
-    return out.select(
-        *KEY, "favorite_sku", "favorite_category",
-        F.coalesce(F.col("sku_diversity"), F.lit(0)).cast("int").alias("sku_diversity"),
-        cd.cast("int").alias("category_diversity"),
-        F.least(F.lit(1.0), cd / F.lit(5.0)).alias("cross_sell_potential"),
-    )
+    return out.withColumns({
+        "sku_diversity": F.coalesce(F.col("sku_diversity"), F.lit(0)).cast("int"),
+        "category_diversity": cd.cast("int"),
+        "cross_sell_potential": F.least(F.lit(1.0), cd / F.lit(5.0)),
+    })
+
+
+def customer_preferences(receipts, lines, products) -> DataFrame:
+    """Favourite product and category by units, diversity and cross-sell potential."""
+    sku, cat = _preference_parts(receipts, lines, products)
+    buyers = receipts.filter(F.col("customer_id").isNotNull()).select(*KEY).distinct()
+    return _with_preferences(buyers, sku, cat).select(
+        *KEY, "favorite_sku", "favorite_category", "sku_diversity", "category_diversity", "cross_sell_potential")
 
 
 METRIC_COLUMNS = [
@@ -425,8 +456,7 @@ def customer_metrics(receipts, lines, products, as_of=DEFAULT_AS_OF, calculated_
         "abc_segment", "xyz_segment", "abc_xyz_segment", "profit_contribution",
         "cumulative_percentile")
     wide = wide.withColumn("rfm_segment", rfm_segment(F.col("rfm_score")))
-    prefs = customer_preferences(receipts, lines, products)
-    out = wide.join(prefs, KEY, "left")
+    out = _with_preferences(wide, *_preference_parts(receipts, lines, products))
     stamp = (F.current_timestamp().cast("timestamp_ntz") if calculated_at is None
              else as_of_literal(calculated_at))
     return out.select(*KEY, *METRIC_COLUMNS, stamp.alias("calculated_at"))
