@@ -116,6 +116,16 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _STRIP, "")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer
+    splits than cores (a few large row groups), because decoding and typing are
+    CPU-bound per row. Large inputs already have enough splits and pass as is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_lines(export_lines: DataFrame) -> DataFrame:
     """Decode and split each export line.
 
@@ -123,24 +133,40 @@ def decode_lines(export_lines: DataFrame) -> DataFrame:
     (empty after stripping white space) and ``parts`` (fields after removing
     trailing ';').
     """
-    latin = F.decode(F.col("raw"), "ISO-8859-1")
+    # Each step is its own projection, so the decoded text is computed once and
+    # later expressions refer to columns instead of repeating the decoding.
+    d = spread(export_lines)
+    d = d.select("*", F.decode(F.col("raw"), "ISO-8859-1").alias("_latin"))
     undecodable = F.lit(False)
     for ch in _UNDEFINED:
-        undecodable = undecodable | (F.instr(latin, ch) > 0)
-    text = F.when(~undecodable, F.translate(latin, _LATIN_HIGH, _CP1251_HIGH))
-    stripped = strip_ws(text)
-    body = F.regexp_replace(stripped, ";+$", "")
-    return export_lines.select(
-        "*", undecodable.alias("undecodable"), text.alias("text"),
-        F.coalesce(stripped == F.lit(""), F.lit(False)).alias("blank"),
-        F.split(body, ";", -1).alias("parts"))
+        undecodable = undecodable | (F.instr(F.col("_latin"), ch) > 0)
+    d = d.select("*", undecodable.alias("undecodable"))
+    d = d.select("*", F.when(~F.col("undecodable"), F.translate(F.col("_latin"), _LATIN_HIGH, _CP1251_HIGH))
+                 .alias("text")).drop("_latin")
+    d = d.select("*", strip_ws(F.col("text")).alias("_stripped"))
+    return d.select(
+        *[c for c in d.columns if c != "_stripped"],
+        F.coalesce(F.col("_stripped") == F.lit(""), F.lit(False)).alias("blank"),
+        F.split(F.regexp_replace(F.col("_stripped"), ";+$", ""), ";", -1).alias("parts"))
+
+
+_NULL_WORD_MAX = max(len(w) for w in NULL_WORDS_ANY_CASE)
+_CANONICAL_UUID = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
 
 def _is_null_token(v: Column) -> Column:
-    return (v.isNull() | (v == "") | F.lower(v).isin(NULL_WORDS_ANY_CASE) | v.isin(NULL_WORDS_EXACT))
+    short = F.when(F.length(v) <= _NULL_WORD_MAX, F.lower(v))
+    return v.isNull() | (v == "") | F.coalesce(short.isin(NULL_WORDS_ANY_CASE), F.lit(False)) | \
+        v.isin(NULL_WORDS_EXACT)
 
 
 def _uuid(v: Column) -> Column:
+    """Canonical lower-case hyphenated UUID, or NULL. Braces, upper case, missing
+    hyphens and a urn prefix are accepted; canonical input passes straight through."""
+    return F.when(v.rlike(_CANONICAL_UUID), v).otherwise(_uuid_slow(v))
+
+
+def _uuid_slow(v: Column) -> Column:
     h = F.regexp_replace(F.regexp_replace(v, "urn:|uuid:", ""), "^[{}]+|[{}]+$", "")
     h = F.lower(F.regexp_replace(h, "-", ""))
     canon = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
@@ -149,7 +175,20 @@ def _uuid(v: Column) -> Column:
 
 
 def _timestamp(v: Column) -> Column:
-    return F.coalesce(*[F.try_to_timestamp(v, F.lit(p)) for p in DATE_PATTERNS]).cast("timestamp_ntz")
+    """The first of the five patterns that parses ``v``.
+
+    The patterns' shapes are disjoint (dots, 14 digits, or dashes; with or without
+    a time part), so the shape selects the only pattern that can match and each
+    value is parsed once.
+    """
+    def parse(p):
+        return F.try_to_timestamp(v, F.lit(p))
+
+    has_time = F.instr(v, " ") > 0
+    ts = (F.when(F.instr(v, ".") > 0, F.when(has_time, parse(DATE_PATTERNS[0])).otherwise(parse(DATE_PATTERNS[1])))
+          .when(v.rlike("^[0-9]{14}$"), parse(DATE_PATTERNS[2]))
+          .when(F.instr(v, "-") > 0, F.when(has_time, parse(DATE_PATTERNS[3])).otherwise(parse(DATE_PATTERNS[4]))))
+    return ts.cast("timestamp_ntz")
 
 
 def _number_text(v: Column) -> Column:
@@ -180,9 +219,18 @@ def field_kind(name: str) -> str:
     return "text"
 
 
+def clean(raw: Column) -> Column:
+    """A stripped field with the NULL tokens turned into NULL."""
+    return F.when(~_is_null_token(raw), raw)
+
+
 def typed_value(raw: Column, name: str, *, percent_precision: int = 18) -> Column:
     """Type one stripped field by its name; invalid values become NULL."""
-    v = F.when(~_is_null_token(raw), raw)
+    return typed_clean(clean(raw), name, percent_precision=percent_precision)
+
+
+def typed_clean(v: Column, name: str, *, percent_precision: int = 18) -> Column:
+    """Type a cleaned field (NULL tokens already NULL) by its name."""
     kind = field_kind(name)
     if kind == "uuid":
         return _uuid(v)
@@ -213,15 +261,13 @@ def typed_file(decoded: DataFrame, file_name: str, *, percent_precision: int = 5
     (decodable, non-blank and all required fields present) and ``missing``
     (the NULL required fields, joined by ',').
     """
-    layout = LAYOUTS[file_name]
+    layout = [(i, n) for i, n in enumerate(LAYOUTS[file_name]) if n not in SKIPPED_FIELDS]
+    keep = ["tenant_code", "file_name", "batch_id", "exported_at", "line_no", "undecodable", "blank"]
     d = decoded.filter(F.col("file_name") == F.lit(file_name))
-    cols = []
-    for i, name in enumerate(layout):
-        if name in SKIPPED_FIELDS:
-            continue
-        cols.append(typed_value(field_at(i), name, percent_precision=percent_precision).alias(name))
-    t = d.select("tenant_code", "file_name", "batch_id", "exported_at", "line_no", "undecodable", "blank",
-                 *cols)
+    d = d.select(*keep, *[field_at(i).alias(f"_s{i}") for i, _ in layout])
+    d = d.select(*keep, *[clean(F.col(f"_s{i}")).alias(f"_v{i}") for i, _ in layout])
+    t = d.select(*keep, *[typed_clean(F.col(f"_v{i}"), n, percent_precision=percent_precision).alias(n)
+                          for i, n in layout])
     req = REQUIRED[file_name]
     missing = F.concat_ws(",", *[F.when(F.col(r).isNull(), F.lit(r)) for r in req])
     ok = ~F.col("undecodable") & ~F.col("blank")
@@ -235,8 +281,7 @@ def _literal_map(d: dict) -> Column:
 
 
 def _typed_text(v: Column, kind: Column) -> Column:
-    """Typed value rendered as text, by field kind (one CASE for every layout)."""
-    v = F.when(~_is_null_token(v), v)
+    """A cleaned value typed by its field kind and rendered as text (one CASE for every layout)."""
     return (F.when(kind == "uuid", _uuid(v))
             .when(kind == "timestamp", F.date_format(_timestamp(v), "yyyy-MM-dd HH:mm:ss"))
             .when(kind == "money", _number_text(v).try_cast("decimal(18,2)").cast("string"))
@@ -263,34 +308,51 @@ def parse_export_fields(export_lines: DataFrame) -> DataFrame:
     d = decode_lines(export_lines).filter(~F.col("undecodable") & ~F.col("blank"))
     e = d.select("tenant_code", "batch_id", "file_name", "line_no", "parts",
                  F.explode(F.element_at(layout, F.col("file_name"))).alias("f"))
-    raw = strip_ws(F.get(F.col("parts"), F.col("f.pos")))
-    kind = F.element_at(_literal_map(kinds), F.col("f.field"))
-    return e.select("tenant_code", "batch_id", "file_name", "line_no", F.col("f.field").alias("field"),
-                    _typed_text(raw, kind).alias("value"))
-
-
-MAX_FIELDS = max(len(v) for v in LAYOUTS.values())
-
-
-def with_fields(decoded: DataFrame) -> DataFrame:
-    """Adds the stripped fields as columns _f0, _f1, ... (computed once per line)."""
-    return decoded.select("*", *[field_at(i).alias(f"_f{i}") for i in range(MAX_FIELDS)])
-
-
-def missing_required(file_name: Column) -> Column:
-    """The NULL required fields of a line with ``with_fields`` columns, joined by ','."""
-    expr = None
-    for f, req in REQUIRED.items():
-        pieces = [F.when(typed_value(F.col(f"_f{LAYOUTS[f].index(r)}"), r).isNull(), F.lit(r)) for r in req]
-        val = F.concat_ws(",", *pieces)
-        expr = F.when(file_name == f, val) if expr is None else expr.when(file_name == f, val)
-    return expr.otherwise(F.lit(""))
+    keys = ["tenant_code", "batch_id", "file_name", "line_no"]
+    e = e.select(*keys, F.col("f.field").alias("field"), strip_ws(F.get(F.col("parts"), F.col("f.pos"))).alias("_s"))
+    e = e.select(*keys, "field", clean(F.col("_s")).alias("_v"),
+                 F.element_at(_literal_map(kinds), F.col("field")).alias("_kind"))
+    return e.select(*keys, "field", _typed_text(F.col("_v"), F.col("_kind")).alias("value"))
+
+
+def _is_missing(v: Column, kind: Column) -> Column:
+    """True when a cleaned field types to NULL under its kind (uuid, timestamp or text)."""
+    return (F.when(kind == "uuid", _uuid(v).isNull())
+            .when(kind == "timestamp", _timestamp(v).isNull())
+            .otherwise(v.isNull()))
+
+
+def with_missing(decoded: DataFrame) -> DataFrame:
+    """Adds ``missing``: the NULL required fields of each decodable line, joined by ','
+    ('' when none; NULL for undecodable lines).
+
+    A file has at most two required fields; their names, positions and kinds come
+    from literal maps keyed by file name, so one small projection checks every
+    layout, in layers that each compute a value once."""
+    cols = decoded.columns
+    slots = []
+    for k in range(2):
+        entries = {f: names[k] for f, names in REQUIRED.items() if len(names) > k}
+        slots.append((
+            _literal_map(entries),
+            _literal_map({f: LAYOUTS[f].index(n) for f, n in entries.items()}),
+            _literal_map({f: field_kind(n) for f, n in entries.items()})))
+    fn = F.col("file_name")
+    d = decoded.select(*cols, *[x for k, (names, pos, kinds) in enumerate(slots) for x in (
+        F.element_at(names, fn).alias(f"_rn{k}"), F.element_at(kinds, fn).alias(f"_rk{k}"),
+        strip_ws(F.get(F.col("parts"), F.element_at(pos, fn))).alias(f"_rs{k}"))])
+    d = d.select("*", *[clean(F.col(f"_rs{k}")).alias(f"_rv{k}") for k in range(2)])
+    flags = [F.when(F.col(f"_rn{k}").isNotNull() & _is_missing(F.col(f"_rv{k}"), F.col(f"_rk{k}")), F.col(f"_rn{k}"))
+             for k in range(2)]
+    # A one-element explode: filters on ``missing`` cannot be pushed below a
+    # generator, so the check is evaluated once instead of being copied into them.
+    missing = F.when(~F.col("undecodable"), F.concat_ws(",", *flags))
+    return d.select(*cols, F.explode(F.array(missing)).alias("missing"))
 
 
 def export_rejects(export_lines: DataFrame) -> DataFrame:
     """Non-blank lines that cannot load: 'undecodable', else 'missing_key' with the fields."""
-    d = with_fields(decode_lines(export_lines).filter(F.col("undecodable") | ~F.col("blank")))
-    d = d.withColumn("missing", F.when(~F.col("undecodable"), missing_required(F.col("file_name"))))
+    d = with_missing(decode_lines(export_lines).filter(F.col("undecodable") | ~F.col("blank")))
     r = d.filter(F.col("undecodable") | (F.col("missing") != ""))
     return r.select("tenant_code", "batch_id", "file_name", "line_no",
                     F.when(F.col("undecodable"), F.lit("undecodable")).otherwise(F.lit("missing_key")).alias("reason"),
