@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import labels as L
+from tillroll.functions.quantiles import exact_percentiles
 from tillroll.functions.exprs import (
     DAY_MICROS, as_of_literal, band, days_between, floor_div, round_half,
 )
@@ -306,15 +307,21 @@ def _trend_cols() -> list[Column]:
     ]
 
 
+def _tenant_revenue_stats(buyers: DataFrame, approx_quantiles: bool = False) -> DataFrame:
+    """Per tenant: buyers' revenue p50 and p80 (``q``) and their total; one row per tenant."""
+    total = buyers.groupBy("tenant_id").agg(F.sum("revenue").alias("tenant_revenue"))
+    if approx_quantiles:
+        q = buyers.groupBy("tenant_id").agg(
+            F.percentile_approx(F.col("revenue").cast("double"), [0.5, 0.8], 100000).alias("q"))
+    else:
+        q = exact_percentiles(buyers, ["tenant_id"], "revenue", [0.5, 0.8])
+    return total.join(q, "tenant_id", "left")
+
+
 def _abc_cols(core: DataFrame, approx_quantiles: bool = False) -> DataFrame:
     """Join each buyer with its tenant's revenue quantiles and total (one row per tenant)."""
     rev = F.col("revenue").cast("double")
-    if approx_quantiles:
-        q = F.percentile_approx(rev, [0.5, 0.8], 100000)
-    else:
-        q = F.percentile(rev, F.array(F.lit(0.5), F.lit(0.8)))
-    tenant = core.groupBy("tenant_id").agg(q.alias("q"), F.sum("revenue").alias("tenant_revenue"))
-    c = core.join(F.broadcast(tenant), "tenant_id")
+    c = core.join(F.broadcast(_tenant_revenue_stats(core, approx_quantiles)), "tenant_id")
     p50 = F.col("q")[0]
     p80 = F.col("q")[1]
     abc = F.when(rev >= p80, F.lit("A")).when(rev >= p50, F.lit("B")).otherwise(F.lit("C"))
@@ -542,10 +549,7 @@ def tenant_level_columns(metrics: DataFrame, approx_quantiles: bool = False) ->
     share) from stored total_revenue, which is exact to the cent, and xyz_segment."""
     base = metrics.drop(*_TENANT_LEVEL).withColumn("revenue", F.col("total_revenue"))
     rev = F.col("revenue").cast("double")
-    q = (F.percentile_approx(rev, [0.5, 0.8], 100000) if approx_quantiles
-         else F.percentile(rev, F.array(F.lit(0.5), F.lit(0.8))))
-    tenant = base.groupBy("tenant_id").agg(q.alias("q"), F.sum("revenue").alias("tenant_revenue"))
-    c = base.join(F.broadcast(tenant), "tenant_id")
+    c = base.join(F.broadcast(_tenant_revenue_stats(base, approx_quantiles)), "tenant_id")
     abc = F.when(rev >= F.col("q")[1], F.lit("A")).when(rev >= F.col("q")[0], F.lit("B")).otherwise(F.lit("C"))
     share = F.when(F.col("tenant_revenue") > 0, rev / F.col("tenant_revenue").cast("double")).otherwise(F.lit(0.0))
     out = c.select("*", abc.alias("abc_segment"), F.concat(abc, F.col("xyz_segment")).alias("abc_xyz_segment"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import labels as L
+from tillroll.functions.quantiles import exact_percentiles
 from tillroll.functions.exprs import (
     as_of_date, as_of_literal, category_or_default, days_between, round_half, top_k,
 )
@@ -130,16 +131,22 @@ def baskets(lines, receipts, products, base=None) -> DataFrame:
 
 
 def basket_summary(lines, receipts, products, base=None) -> DataFrame:
-    """Means and exact medians. The exact median keeps a value→count map per
-    tenant (merged across tasks), so its memory grows with distinct basket values."""
+    """Means and exact medians of basket size and value per tenant.
+
+    Medians come from ``exact_percentiles``: a sketch brackets the middle rank and
+    only the baskets inside the bracket are collected, so memory stays bounded
+    however many baskets a tenant has."""
     k = baskets(lines, receipts, products, base)
-    return k.groupBy("tenant_id").agg(
+    means = k.groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("baskets"),
         F.avg(F.col("items").cast("double")).alias("avg_items"),
         F.avg(F.col("categories").cast("double")).alias("avg_categories"),
-        F.avg(F.col("value").cast("double")).alias("avg_basket_value"),
-        F.percentile(F.col("items").cast("double"), F.lit(0.5)).alias("median_items"),
-        F.percentile(F.col("value").cast("double"), F.lit(0.5)).alias("median_basket_value"))
+        F.avg(F.col("value").cast("double")).alias("avg_basket_value"))
+    mi = exact_percentiles(k, ["tenant_id"], "items", [0.5], out="mi")
+    mv = exact_percentiles(k, ["tenant_id"], "value", [0.5], out="mv")
+    return (means.join(mi, "tenant_id", "left").join(mv, "tenant_id", "left")
+            .select("tenant_id", "baskets", "avg_items", "avg_categories", "avg_basket_value",
+                    F.col("mi")[0].alias("median_items"), F.col("mv")[0].alias("median_basket_value")))
 
 
 def approx_basket_medians(lines, receipts, products, accuracy: int = 10000, base=None) -> DataFrame:
@@ -277,11 +284,10 @@ def price_segments(lines, products, approx_quantiles: bool = False) -> DataFrame
     per = per.join(products.select("tenant_id", F.col("id").alias("product_id")), ["tenant_id", "product_id"])
     ap = F.col("avg_price").cast("double")
     if approx_quantiles:
-        qs = F.percentile_approx(ap, [0.25, 0.5, 0.75], 100000)
+        tq = per.groupBy("tenant_id").agg(F.percentile_approx(ap, [0.25, 0.5, 0.75], 100000).alias("q"))
     else:
-        qs = F.percentile(ap, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    tq = per.groupBy("tenant_id").agg(qs.alias("q"))
-    j = per.join(F.broadcast(tq), "tenant_id")
+        tq = exact_percentiles(per, ["tenant_id"], "avg_price", [0.25, 0.5, 0.75])
+    j = per.join(F.broadcast(tq), "tenant_id", "left")
     seg = (F.when(ap <= F.col("q")[0], F.lit(L.PRICE_ECONOMY))
            .when(ap <= F.col("q")[1], F.lit(L.PRICE_MID_LOW))
            .when(ap <= F.col("q")[2], F.lit(L.PRICE_MID_HIGH))
