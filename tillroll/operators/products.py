@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import labels as L
+from tillroll.functions import ordered
 from tillroll.functions.quantiles import exact_percentiles
 from tillroll.functions.exprs import (
     as_of_date, as_of_literal, category_or_default, days_between, round_half, top_k,
@@ -188,14 +189,13 @@ def _product_revenue(lines, products) -> DataFrame:
 def _abc(lines, products) -> DataFrame:
     """ABC class of every sold product by running revenue share (ties together).
 
-    The running sum is a RANGE window per tenant over its products, i.e. one
-    sort of the tenant's catalogue (not of its lines).
+    The running sum is computed over range partitions of (tenant, revenue), so no
+    task sorts a whole tenant's products; tenant totals are one row per tenant.
     """
     pr = _product_revenue(lines, products)
-    w = (Window.partitionBy("tenant_id").orderBy(F.col("revenue").desc())
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    t = Window.partitionBy("tenant_id")
-    x = pr.select("*", F.sum("revenue").over(w).alias("cum"), F.sum("revenue").over(t).alias("total"))
+    total = pr.groupBy("tenant_id").agg(F.sum("revenue").alias("total"))
+    x = ordered.running_sum(pr, ["tenant_id"], [("revenue", True, True)], "revenue", "cum")
+    x = x.join(F.broadcast(total), "tenant_id")
     cls = (F.when(F.col("cum") <= F.col("total") * F.lit(0.8), F.lit("A"))
            .when(F.col("cum") <= F.col("total") * F.lit(0.95), F.lit("B")).otherwise(F.lit("C")))
     pct = F.when(F.col("total") == 0, F.lit(0.0)).otherwise(
