@@ -47,9 +47,15 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
                    F.col("_b.p").alias("_p"))
     joined = vals.join(br, keys)
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    # The bracket plus its two neighbours (largest value below, smallest above), so
+    # small groups, whose sketch ranks are exact, never miss the order statistics
+    # just outside it.
     part = joined.groupBy(*keys, "_i", "_n", "_p").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_mid"))
+        (F.count_if(F.col("_v") < F.col("_lo")) - 1).alias("_below"),
+        F.max(F.when(F.col("_v") < F.col("_lo"), F.col("_v"))).alias("_prev"),
+        F.min(F.when(F.col("_v") > F.col("_hi"), F.col("_v"))).alias("_next"),
+        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_mid0"))
+    part = part.withColumn("_mid", F.concat(F.array(F.col("_prev")), F.col("_mid0"), F.array(F.col("_next"))))
     h = (F.col("_n") - 1) * F.col("_p")
     k_lo = F.floor(h).cast("long")
     k_hi = F.ceil(h).cast("long")
@@ -57,6 +63,9 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     i_hi = k_hi - F.col("_below")
     size = F.size("_mid")
     ok = (i_lo >= 0) & (i_hi < size)
+    # A missing neighbour is a NULL slot; it can only be picked if the bracket missed.
+    ok = ok & F.element_at("_mid", (i_lo + 1).cast("int")).isNotNull() & \
+        F.element_at("_mid", (i_hi + 1).cast("int")).isNotNull()
     a = F.element_at("_mid", (i_lo + 1).cast("int"))
     b = F.element_at("_mid", (i_hi + 1).cast("int"))
     exact = a + (h - k_lo) * (b - a)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import labels as L
 from tillroll.functions.quantiles import exact_percentiles
+from tillroll.session import materialize as _materialize
 from tillroll.functions.exprs import (
     DAY_MICROS, as_of_literal, band, days_between, floor_div, round_half,
 )
@@ -378,7 +379,7 @@ def customer_value_churn(receipts, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def customer_abc_xyz(receipts, as_of=DEFAULT_AS_OF, approx_quantiles=False) -> DataFrame:
-    core = _core_from(receipts, None, as_of)
+    core = _materialize(_core_from(receipts, None, as_of))
     return _abc_cols(core, approx_quantiles).select(
         *KEY, "abc_segment", "xyz_segment", "abc_xyz_segment", "profit_contribution",
         "cumulative_percentile")
@@ -452,9 +453,15 @@ METRIC_COLUMNS = [
 
 
 def customer_metrics(receipts, lines, products, as_of=DEFAULT_AS_OF, calculated_at=None,
-                     approx_quantiles=False) -> DataFrame:
-    """The 56-metric feature table, one row per buyer, stamped with calculated_at."""
+                     approx_quantiles=False, materialize: bool = True) -> DataFrame:
+    """The 56-metric feature table, one row per buyer, stamped with calculated_at.
+
+    With ``materialize`` the per-buyer aggregate is checkpointed once, because the
+    tenant quantiles and the final projection both read it.
+    """
     core = _core_from(receipts, lines, as_of)
+    if materialize:
+        core = _materialize(core)
     core = _abc_cols(core, approx_quantiles)
     rfm = _rfm_cols()
     wide = core.select(
@@ -471,7 +478,7 @@ def customer_metrics(receipts, lines, products, as_of=DEFAULT_AS_OF, calculated_
 
 def stored_metrics(receipts, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The subset of stored metrics that dashboards read, from receipts alone."""
-    core = _abc_cols(_core_from(receipts, None, as_of))
+    core = _abc_cols(_materialize(_core_from(receipts, None, as_of)))
     return core.select(
         *KEY, F.col("n").alias("total_orders"),
         round_half(F.col("revenue"), 2).alias("total_revenue"),
@@ -572,4 +579,5 @@ def refresh_customer_metrics(previous: DataFrame, receipts: DataFrame, lines: Da
     mine = receipts.join(touched, KEY, "left_semi")
     fresh = customer_metrics(mine, lines, products, as_of, calculated_at)
     kept = previous.join(touched, KEY, "left_anti")
-    return tenant_level_columns(kept.unionByName(fresh.select(*previous.columns)))
+    merged = _materialize(kept.unionByName(fresh.select(*previous.columns)))
+    return tenant_level_columns(merged)

@@ -454,7 +454,8 @@ def refresh_customer_metrics(spark, path, since: str = REFRESH_SINCE):
     w = _w(spark, path)
     receipts, lines, products = w.receipts, w.receipt_lines, w.products
     earlier = receipts.filter(F.col("loaded_at") < F.lit(since).cast("timestamp_ntz"))
-    previous = C.customer_metrics(earlier, lines, products, AS_OF)
+    from tillroll.session import materialize
+    previous = materialize(C.customer_metrics(earlier, lines, products, AS_OF))
     return C.refresh_customer_metrics(previous, receipts, lines, products, since, AS_OF)
 
 

@@ -6,11 +6,13 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: adaptive execution (runtime broadcast of small
-# join sides, partition coalescing, skew-join splitting) and UTC so that no
-# implicit conversion shifts wall-clock timestamps.
+# Settings the jobs are tuned for: adaptive execution (a join side is broadcast
+# only when its measured shuffle output is under the threshold, partitions are
+# coalesced, skewed join partitions are split) and UTC. Results do not depend on
+# these settings; only speed does.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -44,3 +46,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return it read back.
+
+    Used where a per-buyer table feeds several passes (tenant quantiles, then the
+    join back): its inputs are then scanned and aggregated once, and the lineage
+    is cut, so a lost executor recomputes nothing upstream.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
