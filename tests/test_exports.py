@@ -111,3 +111,38 @@ def test_import_report(spark):
     assert rep["Клиенты.txt"].status == "skipped"
     unknown = I.import_report(el.withColumn("tenant_code", F.lit("nobody")), tenants)
     assert {r.status for r in unknown.filter(F.col("file_name") == "Скидки.txt").collect()} == {"error"}
+
+
+def test_replace_tenant_tables(spark):
+    tenants = spark.createDataFrame([("t-shop", "shop"), ("t-other", "other")], "id string, code string")
+    u = "0aa5457b-194b-4000-a004-000000000014"
+    c = "1d67e18d-62da-4000-8008-00003b9acacf"
+    el = lines(spark, [
+        ("ПродажаЗаголовок.txt", 7, T0, 1, f"05.03.2024 10:00:00;;10;;100,00;100,00;;{c};0;{u};60"),
+        ("ПродажаСтроки.txt", 7, T0, 1, f"{u};{c};1;100;100;"),
+        ("Идентификаторы.txt", 7, T0, 1, f"{c};CARD-1"),
+        ("ОстаткиНаБонусномСчете.txt", 7, T0, 1, f"{c};5,5"),
+    ])
+    receipts = spark.createDataFrame(
+        [("t-shop", "old", None), ("t-other", "kept", None)], "tenant_id string, id string, customer_id string")
+    for col_name, col_type in [("transaction_date", "timestamp_ntz"), ("transaction_hour", "int"),
+                               ("amount", "decimal(18,2)"), ("amount_before_discount", "decimal(18,2)"),
+                               ("discount_percent", "decimal(5,2)"), ("store_id", "string"),
+                               ("employee_id", "string"), ("duration_seconds", "int"), ("loaded_at", "timestamp_ntz")]:
+        receipts = receipts.withColumn(col_name, F.lit(None).cast(col_type))
+    empty = {
+        "receipt_lines": "tenant_id string, transaction_id string, product_id string, quantity decimal(18,3), "
+                         "price decimal(18,2), price_before_discount decimal(18,2), discount_id string",
+        "customer_identifiers": "tenant_id string, customer_id string, identifier string",
+        "bonus_movements": "tenant_id string, customer_id string, transaction_id string, amount decimal(18,2), "
+                           "movement_type string, movement_date timestamp_ntz",
+        "bonus_balances": "tenant_id string, customer_id string, balance decimal(18,2), updated_at timestamp_ntz",
+        "customer_metrics": "tenant_id string, customer_id string, total_orders bigint",
+    }
+    current = {"receipts": receipts, **{k: spark.createDataFrame([], v) for k, v in empty.items()}}
+    current["customer_metrics"] = spark.createDataFrame([("t-shop", c, 3), ("t-other", c, 1)], empty["customer_metrics"])
+    out = I.replace_tenant_tables(el, tenants, current, "shop", 7)
+    assert sorted((r.tenant_id, r.id) for r in out["receipts"].collect()) == [("t-other", "kept"), ("t-shop", u)]
+    assert out["receipt_lines"].count() == 1 and out["customer_identifiers"].count() == 1
+    assert [float(r.balance) for r in out["bonus_balances"].collect()] == [5.5]
+    assert [r.tenant_id for r in out["customer_metrics"].collect()] == ["t-other"]
