@@ -476,3 +476,8 @@ def nightly_refresh(spark, path, out_root: str | None = None):
     from tillroll.session import checkpoint_dir
     out = out_root or f"{checkpoint_dir(spark).rstrip('/')}/tillroll-nightly"
     return B.nightly_refresh(spark, path, out, AS_OF)
+
+
+def fitted_clv_model(spark, path):
+    from tillroll.operators import lifetime_model as LM
+    return LM.fitted_clv_model(_w(spark, path).receipts, AS_OF)
