@@ -111,7 +111,8 @@ def report_documents(reports: dict[str, DataFrame], calculated_at=None) -> DataF
 def product_report_snapshot(receipts, lines, products, previous: DataFrame | None = None,
                             as_of="2025-01-01", calculated_at=None) -> DataFrame:
     """Upsert the product bundle's documents by (tenant_id, metric_name)."""
-    b = report_bundle("product", receipts, lines, products, as_of)
+    base = P.sales_base(lines, receipts, products).persist()
+    b = report_bundle("product", receipts, lines, products, as_of, base)
     keep = ["category_stats", "top_products", "category_trends", "basket_summary", "basket_size_distribution",
             "product_abc", "product_abc_summary", "category_cross_sell"]
     docs = report_documents({k: b[k] for k in keep}, calculated_at)
