@@ -32,7 +32,7 @@ DEFAULT_AS_OF = "2025-01-01"
 KEY = ["tenant_id", "customer_id"]
 
 
-# --------------------------------------------------------------------------- C1
+# ------------------------------------------------------------------ identified receipts
 
 def customer_orders(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Identified receipts with their unit count.
@@ -189,7 +189,7 @@ def _core(orders: DataFrame, as_of) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- C2 .. C11
+# ------------------------------------------------------------------ metric groups
 
 def _basic_cols() -> list[Column]:
     n = F.col("n")
