@@ -273,7 +273,10 @@ def typed_file(decoded: DataFrame, file_name: str, *, percent_precision: int = 5
     ok = ~F.col("undecodable") & ~F.col("blank")
     for r in req:
         ok = ok & F.col(r).isNotNull()
-    return t.select("*", ok.alias("accepted"), F.when(missing != "", missing).alias("missing"))
+    # Generated by a one-row inline, so filters on ``accepted`` are not pushed below
+    # it (they would copy every typing expression into the filter).
+    flags = F.struct(ok.alias("accepted"), F.when(missing != "", missing).alias("missing"))
+    return t.select("*", F.inline(F.array(flags)))
 
 
 def _literal_map(d: dict) -> Column:
