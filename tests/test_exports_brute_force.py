@@ -99,3 +99,45 @@ def test_merge_receipt_exports(spark, data_dir):
                                  None if r.amount is None else str(r.amount), r.loaded_at)
            for r in I.merge_receipt_exports(w.export_lines, w.tenants, w.receipts).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_import_report_counts(spark, data_dir, folder):
+    from collections import defaultdict
+
+    from tillroll.operators import ingest as I
+    w = Warehouse(spark, os.path.join(data_dir, folder))
+    rows = w.export_lines.collect()
+    fields = brute_force(rows)
+    codes = {r.code for r in w.tenants.collect()}
+    stats = defaultdict(lambda: {"records": 0, "rejected": 0, "keys": []})
+    for r in rows:
+        k = (r.tenant_code, r.batch_id, r.file_name)
+        s = stats[k]
+        try:
+            blank = not bytes(r.raw).decode("cp1251").strip()
+        except UnicodeDecodeError:
+            blank = False
+        if blank:
+            continue
+        key = (r.tenant_code, r.batch_id, r.file_name, r.line_no)
+        ok = all(fields.get(key + (f,)) is not None for f in E.REQUIRED[r.file_name]) and key + (
+            E.REQUIRED[r.file_name][0],) in fields
+        if ok:
+            s["records"] += 1
+            if r.file_name in E.KEYS:
+                s["keys"].append(fields[key + (E.KEYS[r.file_name][0],)])
+        else:
+            s["rejected"] += 1
+    got = {(r.tenant_code, r.batch_id, r.file_name): r for r in I.import_report(w.export_lines, w.tenants).collect()}
+    for k, s in stats.items():
+        g = got[k]
+        if k[0] not in codes:
+            assert g.status == "error"
+            continue
+        assert g.status == "success", k
+        assert (g.records_count, g.rejected_count, g.duplicate_keys) == (
+            s["records"], s["rejected"], len(s["keys"]) - len(set(s["keys"]))), k
+    deliveries = {(k[0], k[1]) for k in stats}
+    assert len(got) == 13 * len(deliveries)
+    assert all(g.status == "skipped" for k, g in got.items() if k not in stats)
