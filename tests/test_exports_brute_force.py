@@ -141,3 +141,33 @@ def test_import_report_counts(spark, data_dir, folder):
     deliveries = {(k[0], k[1]) for k in stats}
     assert len(got) == 13 * len(deliveries)
     assert all(g.status == "skipped" for k, g in got.items() if k not in stats)
+
+
+def test_appended_tables(spark, data_dir):
+    from collections import Counter
+
+    from tillroll.operators import ingest as I
+    w = Warehouse(spark, os.path.join(data_dir, "sf0.01"))
+    rows = w.export_lines.collect()
+    fields = brute_force(rows)
+    codes = {r.code: r.id for r in w.tenants.collect()}
+    cards, ledger, balances = Counter(), Counter(), {}
+    for r in sorted(rows, key=lambda r: (r.exported_at, r.batch_id, r.line_no)):
+        k = (r.tenant_code, r.batch_id, r.file_name, r.line_no)
+        if r.tenant_code not in codes or k + ("customer_id",) not in fields or fields[k + ("customer_id",)] is None:
+            continue
+        t, c = codes[r.tenant_code], fields[k + ("customer_id",)]
+        if r.file_name == "Идентификаторы.txt" and fields[k + ("identifier",)] is not None:
+            cards[(t, c, fields[k + ("identifier",)])] += 1
+        elif r.file_name in ("НачисленныеБонусы.txt", "СписанныеБонусы.txt"):
+            kind = "accrual" if r.file_name == "НачисленныеБонусы.txt" else "redemption"
+            ledger[(t, c, fields[k + ("amount",)], kind)] += 1
+        elif r.file_name == "ОстаткиНаБонусномСчете.txt":
+            balances[(t, c)] = fields[k + ("balance",)]
+    got_cards = Counter((r.tenant_id, r.customer_id, r.identifier)
+                        for r in I.card_identifiers_from_exports(w.export_lines, w.tenants).collect())
+    got_ledger = Counter((r.tenant_id, r.customer_id, None if r.amount is None else str(r.amount), r.movement_type)
+                         for r in I.bonus_ledger_from_exports(w.export_lines, w.tenants).collect())
+    got_bal = {(r.tenant_id, r.customer_id): None if r.balance is None else str(r.balance)
+               for r in I.bonus_balances_from_exports(w.export_lines, w.tenants).collect()}
+    assert got_cards == cards and got_ledger == ledger and got_bal == balances
