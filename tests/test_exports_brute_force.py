@@ -171,3 +171,36 @@ def test_appended_tables(spark, data_dir):
     got_bal = {(r.tenant_id, r.customer_id): None if r.balance is None else str(r.balance)
                for r in I.bonus_balances_from_exports(w.export_lines, w.tenants).collect()}
     assert got_cards == cards and got_ledger == ledger and got_bal == balances
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_and_dimension_merges(spark, data_dir, folder):
+    from tillroll.operators import ingest as I
+    w = Warehouse(spark, os.path.join(data_dir, folder))
+    rows = w.export_lines.collect()
+    fields = brute_force(rows)
+    codes = {r.code: r.id for r in w.tenants.collect()}
+    cust, dims = {}, {}
+    kinds = {v: k for k, v in I.DIMENSION_KINDS.items()}
+    for r in sorted(rows, key=lambda r: (r.exported_at, r.batch_id, r.line_no)):
+        k = (r.tenant_code, r.batch_id, r.file_name, r.line_no)
+        if r.tenant_code not in codes or fields.get(k + ("id",)) is None:
+            continue
+        t, i = codes[r.tenant_code], fields[k + ("id",)]
+        if r.file_name == "Клиенты.txt":
+            bd = fields[k + ("birth_date",)]
+            cust[(t, i)] = (fields[k + ("name",)], fields[k + ("accumulated_amount",)], bd[:10] if bd else None)
+        elif r.file_name in kinds:
+            dims[(kinds[r.file_name], t, i)] = fields[k + ("name",)]
+    base = {(r.tenant_id, r.id): (r.name, None if r.accumulated_amount is None else str(r.accumulated_amount),
+                                  None if r.birth_date is None else r.birth_date.isoformat())
+            for r in w.customers.collect()}
+    got = {(r.tenant_id, r.id): (r.name, None if r.accumulated_amount is None else str(r.accumulated_amount),
+                                 None if r.birth_date is None else r.birth_date.isoformat().rjust(10, "0"))
+           for r in I.merge_customer_exports(w.export_lines, w.tenants, w.customers).collect()}
+    assert got == {**base, **cust}
+    current = {k: w.table(k) for k in ("customer_groups", "employees", "stores", "products", "discounts")}
+    base_d = {(kind, r.tenant_id, r.id): r.name for kind, df in current.items() for r in df.collect()}
+    got_d = {(r.kind, r.tenant_id, r.id): r.name
+             for r in I.merge_dimension_exports(w.export_lines, w.tenants, current).collect()}
+    assert got_d == {**base_d, **dims}
