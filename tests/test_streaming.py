@@ -70,6 +70,13 @@ def test_hourly_sales_restart(spark, wh, scratch):
     want = batch_hourly(wh.receipts).toPandas()
     assert compare(got, want) == []
     assert int(got.late_receipts.sum()) > 0
+    # Closed windows were emitted exactly once, with their final on-time measures.
+    emitted = spark.read.parquet(f"{out}/emitted")
+    assert emitted.count() == emitted.select("tenant_id", "window_start").distinct().count()
+    # Windows with only late receipts have nothing on time to emit; they appear in the final fold.
+    closed = (ST.closed_windows(spark, out).filter(F.col("transactions") > 0)
+              .select("tenant_id", "window_start", "transactions", "identified", "revenue"))
+    assert compare(emitted.drop("emitted_in").toPandas(), closed.toPandas()) == []
 
 
 def test_export_ingest_any_arrival_order(spark, wh, scratch):

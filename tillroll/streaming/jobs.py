@@ -67,6 +67,7 @@ def run_hourly_sales(spark: SparkSession, source_dir: str, out_dir: str, *, patt
             F.sum("amount").alias("revenue"),
             F.max("loaded_at").alias("max_loaded_at"))
          .write.mode("append").parquet(f"{out_dir}/partials"))
+        _emit_closed(spark, out_dir, lateness_hours, batch_id)
 
     w = (_stream(spark, source_dir, pattern, schema, max_files_per_trigger).writeStream
          .foreachBatch(per_batch).option("checkpointLocation", f"{out_dir}/checkpoint"))
@@ -74,6 +75,29 @@ def run_hourly_sales(spark: SparkSession, source_dir: str, out_dir: str, *, patt
     return w.start()
 
 
+def _emit_closed(spark: SparkSession, out_dir: str, lateness_hours: int, batch_id: int) -> None:
+    """Append windows that can no longer change and were not emitted before.
+
+    Reads only the per-window logs (one row per window and micro-batch). A replayed
+    micro-batch emits nothing new, because its windows are already in the table.
+    """
+    partials = spark.read.parquet(f"{out_dir}/partials").dropDuplicates(["micro_batch", "tenant_id", "window_start"])
+    high = partials.agg(F.max("max_loaded_at")).first()[0]
+    if high is None:
+        return
+    deadline = F.timestamp_add("HOUR", F.lit(1 + lateness_hours), F.col("window_start"))
+    closed = (partials.filter(deadline <= F.lit(high).cast("timestamp_ntz"))
+              .groupBy("tenant_id", "window_start").agg(
+                  F.sum("transactions").alias("transactions"), F.sum("identified").alias("identified"),
+                  F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue")))
+    try:
+        done = spark.read.parquet(f"{out_dir}/emitted").select("tenant_id", "window_start")
+        closed = closed.join(done, ["tenant_id", "window_start"], "left_anti")
+    except Exception:  # nothing emitted yet
+        pass
+    closed.withColumn("emitted_in", F.lit(batch_id)).write.mode("append").parquet(f"{out_dir}/emitted")
+
+
 def hourly_sales_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The hourly sales table folded from the stream's logs (replays counted once)."""
     partials = spark.read.parquet(f"{out_dir}/partials").dropDuplicates(["micro_batch", "tenant_id", "window_start"])
