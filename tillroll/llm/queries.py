@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import bpe, decontaminate, quality, simhash, token_files
+from tillroll.llm import bpe, decontaminate, quality, secret_scan, simhash, token_counts, token_files, warc
 from tillroll.session import new_shared_folder
 
 WORD_BPE = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -28,6 +29,16 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge(docs, quality.fit(docs, _table(spark, folder, "labels")))
 
 
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words and unigram tokens every document has."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, tokens and keys."""
+    return secret_scan.report(*secret_scan.train_on_rules(_table(spark, folder, "documents")))
+
+
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token-id files and list, from the files, where each document's ids lie."""
     target = new_shared_folder(spark, "token-ids")
@@ -40,6 +51,13 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"))
 
 
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all web pages as WARC files and list what the archives hold."""
+    target = new_shared_folder(spark, "page-archives")
+    warc.write_archives(_table(spark, folder, "pages"), target)
+    return warc.read_archives(spark, target)
+
+
 def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
     return bpe.digests(_table(spark, folder, "documents"), _word_bpe())
