@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import bpe, decontaminate, quality, secret_scan, simhash, token_counts, token_files, warc
+from tillroll.llm import bpe, decontaminate, passage_dedup, quality, secret_scan, simhash, suffix_dedup, token_counts, token_files, warc
 from tillroll.session import new_shared_folder
 
 WORD_BPE = "word_bpe_49k.json"
@@ -39,6 +39,16 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.report(*secret_scan.train_on_rules(_table(spark, folder, "documents")))
 
 
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that the corpus held before."""
+    return suffix_dedup.digests(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one holds."""
+    return passage_dedup.digests(_table(spark, folder, "documents"))
+
+
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token-id files and list, from the files, where each document's ids lie."""
     target = new_shared_folder(spark, "token-ids")
