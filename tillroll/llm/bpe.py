@@ -25,6 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tillroll.llm.text_block import WordCodes, blocks
 
@@ -176,17 +177,21 @@ def _loaded(path: str) -> tuple[PairVocabulary, WordCodes]:
     return vocabulary, WordCodes(vocabulary.encode_words)
 
 
-def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
-    """``docs`` with their token ids: doc_id and tokens."""
+def encode(docs: DataFrame, vocabulary_file: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The token ids of every document: doc_id, the columns in ``keep``, and tokens."""
+    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *keep, F.col("text").alias("encoded_text"))
+    kept = chosen.drop("encoded_text")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text", ENCODED_BYTES):
+        for batch in blocks(batches, "encoded_text", ENCODED_BYTES):
             at = 0
-            for ids, bounds in _loaded(vocabulary_file)[1].encode_texts(batch.column("text")):
+            for ids, bounds in _loaded(vocabulary_file)[1].encode_texts(batch.column("encoded_text")):
                 tokens = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
-                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(at, len(tokens)), "tokens": tokens})
+                own = batch.slice(at, len(tokens))
+                yield pa.RecordBatch.from_arrays([*own.columns[:-1], tokens], [*own.schema.names[:-1], "tokens"])
                 at += len(tokens)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, tokens array<int>")
+    return chosen.mapInArrow(run, StructType([*kept.schema.fields, StructField("tokens", ArrayType(IntegerType()))]))
 
 
 def decode(ids: np.ndarray, vocab: PairVocabulary) -> str:
