@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tillroll.llm.text_block import WordCodes, blocks
 
 #: Text whose distinct words are encoded together.
-ENCODED_BYTES = 16 << 20
+ENCODED_BYTES = 8 << 20
 
 
 def _byte_letters() -> list[str]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.text_block import blocks
 
-SCAN_BYTES = 32 << 20
+SCAN_BYTES = 8 << 20
 
 #: Bytes as words see them: A-Z in lower case, and a space for all other ASCII but letters and digits.
 _NORMAL = bytes(

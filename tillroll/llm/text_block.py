@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 WHITESPACE = b" \t\n\v\f\r"
 
 _BASE = 0x9E3779B97F4A7C15
@@ -44,7 +44,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, at least ``size`` of them."""
-    return _powers(max(BLOCK_BYTES * 2, 1 << int(size).bit_length()))
+    return _powers(BLOCK_BYTES * 9 // 8 if size <= BLOCK_BYTES * 9 // 8 else 1 << int(size).bit_length())
 
 
 class RangeHashes:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.text_block import TextBlock, WordCodes, blocks
 
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 8 << 20
 TRIE_WORDS = 1 << 15
 WORD_MARK = "▁"
 

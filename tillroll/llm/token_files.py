@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.text_block import WordCodes, blocks
 
-ENCODED_BYTES = 16 << 20
+ENCODED_BYTES = 8 << 20
 _MARK = "|"
 _JOINED = 200
 
