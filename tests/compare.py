@@ -13,12 +13,12 @@ import pandas as pd
 WAREHOUSE_TABLES = ("tenants", "customer_groups", "employees", "stores", "discounts", "products", "customers",
                     "receipts", "receipt_lines", "export_lines", "model_calls", "import_logs")
 
-# Half-away-from-zero rounding for the reference SQL (a tiny epsilon absorbs binary
-# representation error of decimal ties such as 2.675).
+# Half-away-from-zero rounding for the reference SQL (a few units of a double's
+# precision absorb the binary error of decimal ties such as 2.675).
 MACROS = """
 CREATE OR REPLACE MACRO rh(x, n) AS
   CASE WHEN x IS NULL THEN NULL
-       ELSE sign(x) * floor(abs(x::DOUBLE) * pow(10, n) + 0.5 + 1e-6) / pow(10, n) END;
+       ELSE sign(x) * floor(abs(x::DOUBLE) * pow(10, n) * (1 + 1e-14) + 0.5) / pow(10, n) END;
 """
 
 

@@ -48,13 +48,13 @@ def days_between(a: Column, b: Column) -> Column:
 def round_half(c: Column, places: int) -> Column:
     """Round half away from zero to a number of places, as a double.
 
-    Values are doubles here (means, ratios, standard deviations), whose binary
-    error can put an exact tie such as 379.415 just below it; a tiny epsilon in
-    units of the last kept place restores the tie before flooring.
+    Values are doubles here (means, ratios, standard deviations), whose binary error can put an exact
+    tie such as 379.415 just below it. A few units of a double's own precision restore the tie;
+    values that truly lie below it, such as 2.3449999999, stay below.
     """
     scale = float(10 ** places)
-    x = c.cast("double")
-    return (F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5 + 1e-6)) / F.lit(scale)).cast("double")
+    scaled = F.abs(c.cast("double")) * F.lit(scale)
+    return (F.signum(c.cast("double")) * F.floor(scaled * F.lit(1 + 1e-14) + F.lit(0.5)) / F.lit(scale)).cast("double")
 
 
 def safe_ratio(num: Column, den: Column, default=0.0) -> Column:

@@ -6,14 +6,13 @@ distinct values in one task. Here the answer is found in two passes:
 
 1. a mergeable quantile sketch (``percentile_approx``, rank error ≤ n/accuracy)
    gives, for each target rank, bracket values that are certain to enclose it;
-2. per group, the values below the bracket are only counted, and the values
-   inside it (about 4·n/accuracy of them) are collected and sorted, so the exact
-   order statistics are picked from that short list.
+2. equal values are counted, so that a value that half of all rows share is one entry; per group,
+   what lies below the bracket is only summed, and the distinct values inside it are collected with their
+   counts, so the exact order statistics are picked from that short list.
 
 Linear interpolation between the two neighbouring order statistics gives the
 same result as ``percentile`` (continuous, like PostgreSQL's percentile_cont).
-A bracket that misses its rank (not expected) falls back to ``percentile`` for
-that group only.
+The bracket is twice as wide as the sketch's error, so it cannot miss; if it ever did, the job would stop.
 """
 
 from __future__ import annotations
@@ -45,38 +44,32 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
         F.array(*[F.lit(p) for p in probs]).alias("p"))).alias("_i", "_b"))
     br = br.select(*keys, "_n", "_i", F.col("_b.lo").alias("_lo"), F.col("_b.hi").alias("_hi"),
                    F.col("_b.p").alias("_p"))
-    joined = vals.join(br, keys)
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    counted = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    joined = counted.join(br, keys)
+    value_and_count = F.struct("_v", "_c")
+    below, above = F.col("_v") < F.col("_lo"), F.col("_v") > F.col("_hi")
     # The bracket plus its two neighbours (largest value below, smallest above), so
     # small groups, whose sketch ranks are exact, never miss the order statistics
     # just outside it.
     part = joined.groupBy(*keys, "_i", "_n", "_p").agg(
-        (F.count_if(F.col("_v") < F.col("_lo")) - 1).alias("_below"),
-        F.max(F.when(F.col("_v") < F.col("_lo"), F.col("_v"))).alias("_prev"),
-        F.min(F.when(F.col("_v") > F.col("_hi"), F.col("_v"))).alias("_next"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_mid0"))
-    part = part.withColumn("_mid", F.concat(F.array(F.col("_prev")), F.col("_mid0"), F.array(F.col("_next"))))
-    h = (F.col("_n") - 1) * F.col("_p")
-    k_lo = F.floor(h).cast("long")
-    k_hi = F.ceil(h).cast("long")
-    i_lo = k_lo - F.col("_below")
-    i_hi = k_hi - F.col("_below")
-    size = F.size("_mid")
-    ok = (i_lo >= 0) & (i_hi < size)
-    # A missing neighbour is a NULL slot; it can only be picked if the bracket missed.
-    ok = ok & F.element_at("_mid", (i_lo + 1).cast("int")).isNotNull() & \
-        F.element_at("_mid", (i_hi + 1).cast("int")).isNotNull()
-    a = F.element_at("_mid", (i_lo + 1).cast("int"))
-    b = F.element_at("_mid", (i_hi + 1).cast("int"))
-    exact = a + (h - k_lo) * (b - a)
-    picked = part.select(*keys, "_i", F.when(ok, exact).alias("_q"), ok.alias("_ok"))
-    res = picked.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("_i", "_q"))).alias("_qs"),
-        F.min(F.col("_ok").cast("int")).alias("_all_ok"))
-    res = res.select(*keys, F.transform("_qs", lambda s: s["_q"]).alias(out), "_all_ok")
-    good = res.filter(F.col("_all_ok") == 1).drop("_all_ok")
-    # Fallback for any group whose bracket missed: plain exact percentile for it alone.
-    bad = res.filter(F.col("_all_ok") != 1).select(*keys)
-    fallback = (vals.join(bad, keys, "left_semi").groupBy(*keys)
-                .agg(F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias(out)))
-    return good.unionByName(fallback)
+        F.coalesce(F.sum(F.when(below, F.col("_c"))), F.lit(0)).alias("_below"),
+        F.max(F.when(below, value_and_count)).alias("_prev"),
+        F.min(F.when(above, value_and_count)).alias("_next"),
+        F.array_sort(F.collect_list(F.when(~below & ~above, value_and_count))).alias("_mid"))
+    part = part.select(*keys, "_i", "_n", "_p",
+                       (F.col("_below") - F.coalesce(F.col("_prev")["_c"], F.lit(0))).alias("_before"),
+                       F.array_compact(F.concat(F.array("_prev"), F.col("_mid"), F.array("_next"))).alias("_near"))
+    rank = (F.col("_n") - 1) * F.col("_p")
+
+    def at(k: Column) -> Column:
+        """The value at a rank: the first one whose running count exceeds it."""
+        start = F.struct(F.col("_before").alias("seen"), F.lit(None).cast("double").alias("found"))
+        step = lambda s, x: F.struct((s["seen"] + x["_c"]).alias("seen"), F.coalesce(
+            s["found"], F.when(s["seen"] + x["_c"] > k, x["_v"])).alias("found"))
+        found = F.aggregate("_near", start, step, lambda s: s["found"])
+        return F.coalesce(found, F.raise_error(F.lit("a percentile lies outside its bracket")).cast("double"))
+
+    low, high = at(F.floor(rank)), at(F.ceil(rank))
+    picked = part.select(*keys, "_i", (low + (rank - F.floor(rank)) * (high - low)).alias("_q"))
+    res = picked.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_i", "_q"))).alias("_qs"))
+    return res.select(*keys, F.transform("_qs", lambda s: s["_q"]).alias(out))

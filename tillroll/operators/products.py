@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import labels as L
 from tillroll.functions import ordered
 from tillroll.functions.quantiles import exact_percentiles
+from tillroll.session import saved
 from tillroll.functions.exprs import (
     as_of_date, as_of_literal, category_or_default, days_between, round_half, top_k,
 )
@@ -134,10 +135,11 @@ def baskets(lines, receipts, products, base=None) -> DataFrame:
 def basket_summary(lines, receipts, products, base=None) -> DataFrame:
     """Means and exact medians of basket size and value per tenant.
 
+    The baskets are built once and saved, because the means and both medians read them.
     Medians come from ``exact_percentiles``: a sketch brackets the middle rank and
-    only the baskets inside the bracket are collected, so memory stays bounded
+    only the distinct values inside the bracket are collected, so memory stays bounded
     however many baskets a tenant has."""
-    k = baskets(lines, receipts, products, base)
+    k = saved(baskets(lines, receipts, products, base), "baskets")
     means = k.groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("baskets"),
         F.avg(F.col("items").cast("double")).alias("avg_items"),

@@ -179,16 +179,17 @@ def _timestamp(v: Column) -> Column:
 
     The patterns' shapes are disjoint (dots, 14 digits, or dashes; with or without
     a time part), so the shape selects the only pattern that can match and each
-    value is parsed once.
+    value is parsed once. It is read as UTC and counted from the epoch, so that no
+    session time zone, and none of its daylight-saving gaps, can shift it.
     """
     def parse(p):
-        return F.try_to_timestamp(v, F.lit(p))
+        return F.try_to_timestamp(F.concat(v, F.lit(" UTC")), F.lit(p + " VV"))
 
     has_time = F.instr(v, " ") > 0
     ts = (F.when(F.instr(v, ".") > 0, F.when(has_time, parse(DATE_PATTERNS[0])).otherwise(parse(DATE_PATTERNS[1])))
           .when(v.rlike("^[0-9]{14}$"), parse(DATE_PATTERNS[2]))
           .when(F.instr(v, "-") > 0, F.when(has_time, parse(DATE_PATTERNS[3])).otherwise(parse(DATE_PATTERNS[4]))))
-    return ts.cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def _number_text(v: Column) -> Column:

@@ -23,10 +23,11 @@ DEFAULT_LATENESS_HOURS = 48
 
 
 def _stream(spark: SparkSession, source_dir: str, pattern: str, schema, max_files: int | None) -> DataFrame:
-    r = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """The table's files as a stream; ``pattern`` matches single files and folders of part files alike."""
+    r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(source_dir)
+    return r.parquet(f"{source_dir}/{pattern}")
 
 
 def _ntz(df: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def run_hourly_sales(spark: SparkSession, source_dir: str, out_dir: str, *, patt
     if schema is None:
         schema = spark.read.parquet(f"{source_dir}/{pattern}").schema
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         b = classify_lateness(_ntz(batch), lateness_hours).withColumn("micro_batch", F.lit(batch_id))
         (b.filter(~F.col("on_time")).drop("on_time")
          .write.mode("append").parquet(f"{out_dir}/late"))
@@ -67,8 +68,17 @@ def run_hourly_sales(spark: SparkSession, source_dir: str, out_dir: str, *, patt
             F.sum("amount").alias("revenue"),
             F.max("loaded_at").alias("max_loaded_at"))
          .write.mode("append").parquet(f"{out_dir}/partials"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        append(batch, batch_id)
         _emit_closed(spark, out_dir, lateness_hours, batch_id)
 
+    # every log has a schema from the start, so that a log that cannot be read is an error
+    append(spark.createDataFrame([], schema), -1)
+    (spark.createDataFrame([], "tenant_id string, window_start timestamp_ntz, transactions long, identified long, "
+                               "revenue decimal(38,2), emitted_in int")
+     .write.mode("append").parquet(f"{out_dir}/emitted"))
+
     w = (_stream(spark, source_dir, pattern, schema, max_files_per_trigger).writeStream
          .foreachBatch(per_batch).option("checkpointLocation", f"{out_dir}/checkpoint"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -90,11 +100,8 @@ def _emit_closed(spark: SparkSession, out_dir: str, lateness_hours: int, batch_i
               .groupBy("tenant_id", "window_start").agg(
                   F.sum("transactions").alias("transactions"), F.sum("identified").alias("identified"),
                   F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue")))
-    try:
-        done = spark.read.parquet(f"{out_dir}/emitted").select("tenant_id", "window_start")
-        closed = closed.join(done, ["tenant_id", "window_start"], "left_anti")
-    except Exception:  # nothing emitted yet
-        pass
+    done = spark.read.parquet(f"{out_dir}/emitted").select("tenant_id", "window_start")
+    closed = closed.join(done, ["tenant_id", "window_start"], "left_anti")
     closed.withColumn("emitted_in", F.lit(batch_id)).write.mode("append").parquet(f"{out_dir}/emitted")
 
 
@@ -104,11 +111,8 @@ def hourly_sales_result(spark: SparkSession, out_dir: str) -> DataFrame:
     on_time = partials.groupBy("tenant_id", "window_start").agg(
         F.sum("transactions").alias("transactions"), F.sum("identified").alias("identified"),
         F.sum("revenue").alias("revenue"))
-    try:
-        late = (spark.read.parquet(f"{out_dir}/late").dropDuplicates(["micro_batch", "tenant_id", "id"])
-                .groupBy("tenant_id", "window_start").agg(F.count(F.lit(1)).alias("late_receipts")))
-    except Exception:  # no late receipt was ever written
-        late = spark.createDataFrame([], "tenant_id string, window_start timestamp_ntz, late_receipts bigint")
+    late = (spark.read.parquet(f"{out_dir}/late").dropDuplicates(["micro_batch", "tenant_id", "id"])
+            .groupBy("tenant_id", "window_start").agg(F.count(F.lit(1)).alias("late_receipts")))
     j = on_time.join(late, ["tenant_id", "window_start"], "full")
     return j.select("tenant_id", "window_start",
                     F.coalesce(F.col("transactions"), F.lit(0)).cast("long").alias("transactions"),
@@ -141,7 +145,7 @@ def run_export_ingest(spark: SparkSession, source_dir: str, tenants: DataFrame,
     """
     if schema is None:
         schema = spark.read.parquet(f"{source_dir}/{pattern}").schema
-    known = tenants.select("code", "id").cache()
+    known = tenants.select("code", "id")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         lines = _ntz(batch)
@@ -171,3 +175,16 @@ def ingested_receipts(spark: SparkSession, base_receipts: DataFrame, out_dir: st
     new = I.latest(log.withColumn("exported_at", F.col("loaded_at")), ["id"], I.RECEIPT_COLUMNS).drop(*I.ORDER)
     out = I.upsert(base_receipts, new, ["id"], I.RECEIPT_COLUMNS, [])
     return out.select("tenant_id", "id", *I.RECEIPT_COLUMNS)
+
+
+def ingest_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per file of every delivery, whatever micro-batches its lines arrived in.
+
+    A replayed micro-batch counts once. A file is 'skipped' only if no micro-batch held a line of it.
+    """
+    key = ["tenant_code", "batch_id", "file_name"]
+    log = spark.read.parquet(f"{out_dir}/import_log").dropDuplicates(["micro_batch", *key])
+    counts = ["records_count", "rejected_count", "duplicate_keys"]
+    return log.groupBy(*key).agg(
+        F.when(F.max(F.col("status") == "error"), "error").when(F.max(F.col("status") == "success"), "success")
+        .otherwise("skipped").alias("status"), *[F.sum(c).alias(c) for c in counts])
