@@ -19,6 +19,7 @@ from tillroll.operators import dashboard as S
 from tillroll.operators import discounts as D
 from tillroll.operators import periods as T
 from tillroll.operators import products as P
+from tillroll.session import saved
 
 BUNDLES = ("product", "discount", "time", "cohort")
 
@@ -76,8 +77,8 @@ def report_bundle(name: str, receipts: DataFrame, lines: DataFrame, products: Da
 
 
 def report_bundles(receipts, lines, products, as_of="2025-01-01", names=BUNDLES) -> dict[str, dict[str, DataFrame]]:
-    """Several bundles over one persisted line-level base."""
-    base = P.sales_base(lines, receipts, products).persist()
+    """Several bundles over one saved line-level base."""
+    base = saved(P.sales_base(lines, receipts, products), "sales-base")
     return {n: report_bundle(n, receipts, lines, products, as_of, base) for n in names}
 
 
@@ -89,6 +90,12 @@ def bundle_row_counts(bundles: dict[str, dict[str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def bundle_documents(bundles: dict[str, dict[str, DataFrame]], calculated_at=None) -> DataFrame:
+    """All reports of several bundles as documents: one row per bundle, report and tenant."""
+    return reduce(DataFrame.unionByName, [
+        report_documents(reports, calculated_at).withColumn("bundle", F.lit(name)) for name, reports in bundles.items()])
+
+
 def report_documents(reports: dict[str, DataFrame], calculated_at=None) -> DataFrame:
     """One JSON document per (tenant, report): the report's rows as a JSON array.
 
@@ -111,7 +118,7 @@ def report_documents(reports: dict[str, DataFrame], calculated_at=None) -> DataF
 def product_report_snapshot(receipts, lines, products, previous: DataFrame | None = None,
                             as_of="2025-01-01", calculated_at=None) -> DataFrame:
     """Upsert the product bundle's documents by (tenant_id, metric_name)."""
-    base = P.sales_base(lines, receipts, products).persist()
+    base = saved(P.sales_base(lines, receipts, products), "sales-base")
     b = report_bundle("product", receipts, lines, products, as_of, base)
     keep = ["category_stats", "top_products", "category_trends", "basket_summary", "basket_size_distribution",
             "product_abc", "product_abc_summary", "category_cross_sell"]
@@ -128,54 +135,45 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def nightly_refresh(spark: SparkSession, warehouse: str, out_root: str, as_of="2025-01-01", model=None) -> DataFrame:
+def nightly_refresh(spark: SparkSession, warehouse: str, out_root: str, as_of="2025-01-01", model=None,
+                    previous: str | None = None) -> DataFrame:
     """Import deliveries, classify new products, rebuild metrics, dashboards and bundles.
 
     Every output table is written under a new run folder in ``out_root``; nothing
     is overwritten, so a rerun or a restart after a failure produces the same
-    tables in a new folder. Returns a per-tenant summary of the run.
+    tables in a new folder. ``previous`` names the run folder of the night before: this
+    run carries on from its tables and applies only deliveries that it has not. Returns a
+    per-tenant summary of the run.
     """
     from tillroll.operators import classify as K
-    from tillroll.operators import ingest as I
-    from tillroll.sources import exports as E
+    from tillroll.plans import loading as L
     from tillroll.sources.warehouse import Warehouse
 
     w = Warehouse(spark, warehouse)
     run = f"{out_root.rstrip('/')}/run-{uuid.uuid4().hex}"
-    el, tenants = w.export_lines, w.tenants
-
-    # 1. Import: dimensions, customers, receipts, balances upserted; facts appended.
-    dims = {k: w.table(k) for k in ("customer_groups", "employees", "stores", "products", "discounts")}
-    for kind in I.DIMENSION_KINDS:
-        write_table(I.merge_dimension(kind, dims.get(kind), el, tenants), f"{run}/{kind}")
-    write_table(I.merge_customer_exports(el, tenants, w.customers), f"{run}/customers")
-    write_table(I.merge_receipt_exports(el, tenants, w.receipts), f"{run}/receipts")
-    write_table(I.append_line_exports(el, tenants, w.receipt_lines), f"{run}/receipt_lines")
-    write_table(I.card_identifiers_from_exports(el, tenants), f"{run}/customer_identifiers")
-    write_table(I.bonus_ledger_from_exports(el, tenants), f"{run}/bonus_movements")
-    write_table(I.bonus_balances_from_exports(el, tenants), f"{run}/bonus_balances")
-    write_table(E.export_rejects(el), f"{run}/quarantine")
-    report = I.import_report(el, tenants)
-    write_table(report, f"{run}/import_report")
-    log = (report.filter(F.col("status") != "skipped").join(
-        F.broadcast(tenants.select(F.col("code").alias("tenant_code"), F.col("id").alias("tenant_id"))),
-        "tenant_code", "left")
-        .select("tenant_id", "file_name", F.col("records_count").cast("int").alias("records_count"), "status",
-                F.when(F.col("status") == "error", F.lit("unknown tenant code")).alias("error_message"),
-                F.current_timestamp().cast("timestamp_ntz").alias("started_at"),
-                F.current_timestamp().cast("timestamp_ntz").alias("finished_at")))
-    write_table(w.import_logs.unionByName(log), f"{run}/import_logs")
+    tenants = w.tenants
+
+    # 1. Import the deliveries that no earlier run has applied.
+    loaded = ["tenants", "customer_groups", "employees", "stores", "discounts", "products", "customers", "receipts",
+              "receipt_lines", "import_logs"]
+    if previous:
+        loaded += ["managers", "customer_identifiers", "bonus_movements", "bonus_balances", L.APPLIED]
+    before = Warehouse(spark, previous) if previous else w
+    current = {name: before.table(name) for name in loaded}
+    if previous:
+        current["products"] = spark.read.parquet(f"{previous}/products_classified")
+    L.load_exports(spark, w.export_lines, current, run)
 
     # 2. Classify products that still lack a category.
-    products = spark.read.parquet(f"{run}/products")
+    products = spark.read.parquet(f"{run}/products.parquet")
     updated, _ = K.classify_products(products, model or K.KeywordModel())
     write_table(updated, f"{run}/products_classified")
 
     # 3. Customer metrics and dashboards from the refreshed tables.
-    receipts = spark.read.parquet(f"{run}/receipts")
-    lines = spark.read.parquet(f"{run}/receipt_lines")
+    receipts = spark.read.parquet(f"{run}/receipts.parquet")
+    lines = spark.read.parquet(f"{run}/receipt_lines.parquet")
     products = spark.read.parquet(f"{run}/products_classified")
-    customers = spark.read.parquet(f"{run}/customers")
+    customers = spark.read.parquet(f"{run}/customers.parquet")
     write_table(C.customer_metrics(receipts, lines, products, as_of), f"{run}/customer_metrics")
     metrics = spark.read.parquet(f"{run}/customer_metrics")
     write_table(S.dashboard_kpis(customers, metrics), f"{run}/dashboard_kpis")
@@ -187,7 +185,7 @@ def nightly_refresh(spark: SparkSession, warehouse: str, out_root: str, as_of="2
         write_table(report_documents(reports), f"{run}/bundle_{name}")
 
     summary = (metrics.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("buyers"))
-               .join(spark.read.parquet(f"{run}/import_report").join(
+               .join(spark.read.parquet(f"{run}/import_report.parquet").join(
                    F.broadcast(tenants.select(F.col("code").alias("tenant_code"), F.col("id").alias("tenant_id"))),
                    "tenant_code").groupBy("tenant_id").agg(F.sum("records_count").alias("imported_rows"),
                                                            F.sum("rejected_count").alias("rejected_rows")),

@@ -13,6 +13,7 @@ from tillroll.operators import dashboard as S
 from tillroll.operators import discounts as D
 from tillroll.operators import periods as T
 from tillroll.operators import products as P
+from tillroll.session import new_shared_folder, saved
 from tillroll.sources.warehouse import Warehouse
 
 AS_OF = "2025-01-01"
@@ -287,7 +288,7 @@ def parse_export_fields(spark, path):
 
 def export_rejects(spark, path):
     from tillroll.sources import exports as E
-    return E.export_rejects(_w(spark, path).export_lines)
+    return saved(E.export_rejects(_w(spark, path).export_lines), "quarantine")
 
 
 def export_inventory(spark, path):
@@ -299,64 +300,70 @@ def merge_dimension_exports(spark, path):
     from tillroll.operators import ingest as I
     w = _w(spark, path)
     dims = {k: w.table(k) for k in ("customer_groups", "employees", "stores", "products", "discounts")}
-    return I.merge_dimension_exports(w.export_lines, w.tenants, dims)
+    return saved(I.merge_dimension_exports(w.export_lines, w.tenants, dims), "dimensions")
 
 
 def merge_customer_exports(spark, path):
     from tillroll.operators import ingest as I
     w = _w(spark, path)
-    return I.merge_customer_exports(w.export_lines, w.tenants, w.customers)
+    return saved(I.merge_customer_exports(w.export_lines, w.tenants, w.customers), "customers")
 
 
 def merge_receipt_exports(spark, path):
     from tillroll.operators import ingest as I
     w = _w(spark, path)
-    return I.merge_receipt_exports(w.export_lines, w.tenants, w.receipts)
+    return saved(I.merge_receipt_exports(w.export_lines, w.tenants, w.receipts), "receipts")
 
 
 def append_line_exports(spark, path):
     from tillroll.operators import ingest as I
     w = _w(spark, path)
-    return I.append_line_exports(w.export_lines, w.tenants, w.receipt_lines)
+    return saved(I.append_line_exports(w.export_lines, w.tenants, w.receipt_lines), "receipt_lines")
 
 
 def card_identifiers_from_exports(spark, path):
     from tillroll.operators import ingest as I
     w = _w(spark, path)
-    return I.card_identifiers_from_exports(w.export_lines, w.tenants)
+    return saved(I.card_identifiers_from_exports(w.export_lines, w.tenants), "customer_identifiers")
 
 
 def bonus_ledger_from_exports(spark, path):
     from tillroll.operators import ingest as I
     w = _w(spark, path)
-    return I.bonus_ledger_from_exports(w.export_lines, w.tenants)
+    return saved(I.bonus_ledger_from_exports(w.export_lines, w.tenants), "bonus_movements")
 
 
 def bonus_balances_from_exports(spark, path):
     from tillroll.operators import ingest as I
     w = _w(spark, path)
-    return I.bonus_balances_from_exports(w.export_lines, w.tenants)
+    return saved(I.bonus_balances_from_exports(w.export_lines, w.tenants), "bonus_balances")
 
 
 def replace_tenant_facts(spark, path, tenant_code: str | None = None, batch_id: int | None = None):
     """Reload one tenant from one delivery; by default the latest delivery of the
-    tenant whose code sorts first."""
+    tenant whose code sorts first. Writes all fact tables of the reload and returns the receipts."""
     from pyspark.sql import functions as F
 
     from tillroll.operators import ingest as I
+    from tillroll.plans import loading as L
     w = _w(spark, path)
     el = w.export_lines
     if tenant_code is None or batch_id is None:
         row = (el.groupBy("tenant_code", "batch_id").agg(F.max("exported_at").alias("t"))
                .orderBy("tenant_code", F.col("t").desc(), F.col("batch_id").desc()).first())
         tenant_code, batch_id = row["tenant_code"], row["batch_id"]
-    return I.replace_tenant_facts(el, w.tenants, w.receipts, tenant_code, batch_id)
+    current = L.first_tables(spark) | {"receipts": w.receipts, "receipt_lines": w.receipt_lines}
+    tables = I.replace_tenant_tables(el, w.tenants, current, tenant_code, batch_id)
+    return L.write_tables(tables, new_shared_folder(spark, "tenant-reload"))["receipts"]
 
 
-def import_tenant_exports(spark, path):
-    from tillroll.operators import ingest as I
+def import_tenant_exports(spark, path, folder: str | None = None):
+    """Load every delivery into the warehouse tables, written to ``folder``, and report each expected file."""
+    from tillroll.plans import loading as L
     w = _w(spark, path)
-    return I.import_report(w.export_lines, w.tenants)
+    names = ("tenants", "customer_groups", "employees", "stores", "discounts", "products", "customers", "receipts",
+             "receipt_lines", "import_logs")
+    return L.load_exports(spark, w.export_lines, {n: w.table(n) for n in names}, folder or new_shared_folder(spark, "import"))
 
 
 # ------------------------------------------------------------------ classification
@@ -468,7 +475,7 @@ def product_report_snapshot(spark, path):
 def report_bundles(spark, path):
     from tillroll.plans import bundles as B
     w = _w(spark, path)
-    return B.bundle_row_counts(B.report_bundles(w.receipts, w.receipt_lines, w.products, AS_OF))
+    return B.bundle_documents(B.report_bundles(w.receipts, w.receipt_lines, w.products, AS_OF))
 
 
 def nightly_refresh(spark, path, out_root: str | None = None):
