@@ -14,9 +14,11 @@ a null id comes first.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from tillroll.llm.text_block import WordCodes, blocks
 ENCODED_BYTES = 8 << 20
 _MARK = "|"
 _JOINED = 200
+#: A word that ends in punctuation after a letter or digit.
+_CLOSED = re.compile(r"(.*[A-Za-z0-9])([!#$%&*,.]+)", re.DOTALL)
 
 #: How the files are laid out; names are those of Parquet's own settings.
 LAYOUT = {
@@ -54,14 +58,32 @@ class LibraryEncoder:
         self.mark = self._ids([_MARK])[0]
         self.codes = WordCodes(self.encode_words)
         probe = ["Two", "words,", "it's", "3rd", "..."]
+        closed = ["word", ".", "it's", ",", "3rd", "!!", "B2", ".###", "x", "$%&*"]
+        self.by_part = self._ids(["".join(closed[i : i + 2]) for i in range(0, len(closed), 2)]) == [
+            a + b for a, b in zip(self._ids(closed[::2]), self._ids(closed[1::2]), strict=True)]
         self.by_word = len(self.mark) == 1 and self._ids(["  ".join(probe) + "\n"])[0] == sum(self._ids(probe), [])
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the words, and how many each has. Words go to the library many at a time, with a
-        mark between them that tells their ids apart; words that hold the mark go alone."""
+        """All ids of the words, and how many each has. Closing punctuation is encoded apart, if the
+        tokenizer does so too: there are far fewer words without it."""
+        if not self.by_part:
+            return self._encode_parts(words)
+        split = [m.groups() if (m := _CLOSED.fullmatch(w)) else (w,) for w in words]
+        number = {part: i for i, part in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+        ids, sizes = self._encode_parts(list(number))
+        per_word = np.fromiter(map(len, split), np.int64, len(split))
+        part = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64, int(per_word.sum()))
+        own = sizes[part]
+        upto = np.concatenate([[0], np.cumsum(own)])
+        source = np.repeat((np.cumsum(sizes) - sizes)[part] - upto[:-1], own) + np.arange(upto[-1])
+        return ids[source], np.diff(upto[np.concatenate([[0], np.cumsum(per_word)])])
+
+    def _encode_parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the strings, and how many each has. They go to the library many at a time, with a
+        mark between them that tells their ids apart; those that hold the mark go alone."""
         alone = [i for i, w in enumerate(words) if _MARK in w]
         marked = set(alone)
         joined = [i for i in range(len(words)) if i not in marked]
