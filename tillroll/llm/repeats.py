@@ -30,8 +30,8 @@ from tillroll.llm.text_block import RangeHashes, TextBlock, blocks, mix
 
 #: A null id stands first in order, as in Spark's own sorting.
 NULL_ID = -(1 << 63)
-SETTLED_ROWS = 1 << 21
-DECIDED_BYTES = 32 << 20
+SETTLED_ROWS = 1 << 19
+DECIDED_BYTES = 8 << 20
 RANGE = "doc_id long, start long, n long"
 _FIELDS = ["mark", "whole", "doc_id", "start", "n", "copied"]
 
