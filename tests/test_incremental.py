@@ -21,6 +21,25 @@ def test_refresh_equals_rebuild(spark, data_dir):
     assert compare(refreshed.toPandas(), full.select(*refreshed.columns).toPandas()) == []
 
 
+def test_refresh_after_receipts_changed_hands(spark, data_dir):
+    """One receipt moves to another buyer, and another buyer loses all receipts."""
+    w = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    r, lines, p = w.receipts, w.receipt_lines, w.products
+    previous = C.customer_metrics(r, lines, p, AS_OF)
+    orders = previous.select("tenant_id", "customer_id", "total_orders").orderBy("tenant_id", "customer_id")
+    giver = orders.where("total_orders > 2").first()
+    taker, leaver = orders.where((F.col("tenant_id") == giver.tenant_id) & (F.col("customer_id") != giver.customer_id)).head(2)
+    moved = r.where(F.col("customer_id") == giver.customer_id).agg(F.min("id")).first()[0]
+    later = F.lit("2025-02-01").cast("timestamp_ntz")
+    changed = (r.where(F.col("customer_id").isNull() | (F.col("customer_id") != leaver.customer_id))
+               .withColumn("customer_id", F.when(F.col("id") == moved, taker.customer_id).otherwise(F.col("customer_id")))
+               .withColumn("loaded_at", F.when(F.col("id") == moved, later).otherwise(F.col("loaded_at"))))
+    refreshed = C.refresh_customer_metrics(previous, changed, lines, p, "2025-02-01", AS_OF).drop("calculated_at")
+    full = C.customer_metrics(changed, lines, p, AS_OF).drop("calculated_at")
+    assert compare(refreshed.toPandas(), full.select(*refreshed.columns).toPandas()) == []
+    assert refreshed.where(F.col("customer_id") == leaver.customer_id).isEmpty()
+
+
 def test_lifecycle_snapshots_brute_force(spark, data_dir):
     w = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
     r = w.receipts

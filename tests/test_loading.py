@@ -1,5 +1,7 @@
 """Loads write tables that the next load continues from."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tillroll.operators import ingest
@@ -42,6 +44,14 @@ def test_a_failed_table_does_not_stop_the_others(spark, data_dir, tmp_path, monk
     assert not spark.read.parquet(f"{tmp_path}/out/import_logs.parquet").where("error_message LIKE '%made up for the test%'").isEmpty()
 
 
+def test_a_folder_in_use_stays_as_it_is(spark, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.001"
+    spark.range(3).write.parquet(f"{tmp_path}/used/receipts.parquet")
+    with pytest.raises(AnalysisException):
+        load(spark, Warehouse(spark, source).export_lines, source, f"{tmp_path}/used")
+    assert spark.read.parquet(f"{tmp_path}/used/receipts.parquet").count() == 3
+
+
 def test_report_bundles_hold_their_reports(spark, data_dir):
     found = jobs.report_bundles(spark, f"{data_dir}/sf0.001")
     assert {r.bundle for r in found.select("bundle").distinct().collect()} == set(bundles.BUNDLES)

@@ -1,16 +1,12 @@
 """Running sums and row numbers per group without putting a group in one task.
 
-A window partitioned only by tenant sorts the whole tenant in one task. Here each
-row gets a bucket that is a monotone function of its sort key: a fixed-size
-random sample of keys (independent of the data volume) gives evenly spaced
-bounds, and a row's bucket is the number of bounds below its key. Equal keys
-share a bucket, so ties stay together. Each (group, bucket) is one window
-partition; per-(group, bucket) totals — a table of groups × buckets rows — give
-every bucket its starting offset, and offset plus local value is the global
-value.
+A window partitioned only by tenant sorts the whole tenant in one task. Here the rows are dealt out to
+range partitions by group and sort key, and written once with the number of their partition, so that
+both passes over them see the same ranges. Equal keys share a partition, so ties stay together. Each
+(group, partition) is one window; per-(group, partition) totals, a table of groups × partitions rows at
+most, give every range its starting offset, and offset plus local value is the global value.
 
-Sort keys are (column, descending, nulls_last) specs over numeric or string
-columns (descending only for numeric ones).
+Sort keys are (column, descending, nulls_last) specs.
 """
 
 from __future__ import annotations
@@ -18,17 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_BUCKET = 20
-
-
-def _key(group: list[str], order: list[tuple[str, bool, bool]]) -> Column:
-    """A struct that sorts ascending in the requested order."""
-    parts = [F.col(g).alias(f"g{i}") for i, g in enumerate(group)]
-    for j, (name, desc, nulls_last) in enumerate(order):
-        c = F.col(name)
-        parts.append((c.isNull() if nulls_last else c.isNotNull()).alias(f"n{j}"))
-        parts.append((-c if desc else c).alias(f"v{j}"))
-    return F.struct(*parts)
+from tillroll.session import saved
 
 
 def _window_order(order: list[tuple[str, bool, bool]]) -> list[Column]:
@@ -42,24 +28,10 @@ def _window_order(order: list[tuple[str, bool, bool]]) -> list[Column]:
     return out
 
 
-def _bucketed(df: DataFrame, group: list[str], order: list[tuple[str, bool, bool]],
-              buckets: int | None, seed: int) -> DataFrame:
+def _bucketed(df: DataFrame, group: list[str], order: list[tuple[str, bool, bool]], buckets: int | None) -> DataFrame:
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = _key(group, order)
-    # A uniform sample of SAMPLE_PER_BUCKET·n keys: a top-k by a random number, so
-    # each task keeps at most that many rows.
-    sample = [r.k for r in df.select(key.alias("k"), F.rand(seed).alias("_r"))
-              .orderBy("_r").limit(SAMPLE_PER_BUCKET * n).select("k").collect()]
-    sample.sort(key=lambda s: tuple((v is None, v) for v in s))
-    step = max(1, len(sample) // n)
-    bounds = sample[step::step][: n - 1]
-    if not bounds:
-        return df.withColumn("_bucket", F.lit(0))
-    key_fields = df.select(key.alias("k")).schema["k"].dataType.fields
-    lits = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_fields)])
-                     for b in bounds])
-    return df.withColumn("_key", key).withColumn(
-        "_bucket", F.size(F.filter(lits, lambda b: b < F.col("_key")))).drop("_key")
+    ranged = df.repartitionByRange(n, *[F.col(g).asc() for g in group], *_window_order(order))
+    return saved(ranged.withColumn("_bucket", F.spark_partition_id()), "ranges")
 
 
 def _with_offsets(b: DataFrame, group: list[str], local: Column, total: Column, out: str,
@@ -76,18 +48,18 @@ def _with_offsets(b: DataFrame, group: list[str], local: Column, total: Column,
 
 
 def running_sum(df: DataFrame, group: list[str], order: list[tuple[str, bool, bool]], value: str, out: str,
-                buckets: int | None = None, seed: int = 17) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Adds ``out`` = sum of ``value`` over the group's rows ordered at or before this
     row's order key (ties included together, like a RANGE frame)."""
-    b = _bucketed(df, group, order, buckets, seed)
+    b = _bucketed(df, group, order, buckets)
     return _with_offsets(b, group, F.sum(value), F.sum(value), out, order,
                          (Window.unboundedPreceding, Window.currentRow))
 
 
 def row_number(df: DataFrame, group: list[str], order: list[tuple[str, bool, bool]], out: str,
-               buckets: int | None = None, seed: int = 17) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Adds ``out`` = 1-based position of the row in its group by ``order`` (make the
     order total, e.g. end it with a unique key)."""
-    b = _bucketed(df, group, order, buckets, seed)
+    b = _bucketed(df, group, order, buckets)
     r = _with_offsets(b, group, F.row_number(), F.count(F.lit(1)), out, order, None)
     return r.withColumn(out, F.col(out).cast("long"))

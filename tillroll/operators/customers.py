@@ -567,17 +567,22 @@ def tenant_level_columns(metrics: DataFrame, approx_quantiles: bool = False) ->
 
 def refresh_customer_metrics(previous: DataFrame, receipts: DataFrame, lines: DataFrame, products: DataFrame,
                              since, as_of=DEFAULT_AS_OF, calculated_at=None) -> DataFrame:
-    """Upsert the metric rows of buyers touched by receipts loaded at or after ``since``.
+    """Upsert the metric rows of buyers whose receipts changed since ``since``.
 
-    Per-buyer metrics are recomputed only for touched buyers (their receipts are
-    selected with a semi-join); other rows are kept; the tenant-level columns are
-    then recomputed for every buyer from stored exact revenue. With the same
-    ``as_of`` the result equals a full rebuild (apart from calculated_at).
+    Touched are the buyers of receipts loaded since then, and all whose number of receipts differs from
+    the one in ``previous``: a receipt that moved to another buyer, or went away, leaves its old buyer
+    with fewer. Only their receipts and the lines of those are aggregated; a buyer left without receipts is
+    dropped, other rows are kept. The tenant-level columns are then recomputed for every buyer from
+    stored exact revenue. With the same ``as_of`` the result equals a full rebuild (apart from calculated_at).
     """
-    touched = (receipts.filter((F.col("loaded_at") >= as_of_literal(since)) & F.col("customer_id").isNotNull())
-               .select(*KEY).distinct())
-    mine = receipts.join(touched, KEY, "left_semi")
-    fresh = customer_metrics(mine, lines, products, as_of, calculated_at)
+    now = (receipts.filter(F.col("customer_id").isNotNull()).groupBy(*KEY)
+           .agg(F.count(F.lit(1)).alias("_orders"), F.max("loaded_at").alias("_loaded")))
+    loaded = F.coalesce(F.col("_loaded") >= as_of_literal(since), F.lit(False))
+    touched = _materialize(previous.select(*KEY, "total_orders").join(now, KEY, "full")
+                           .filter(loaded | ~F.col("total_orders").eqNullSafe(F.col("_orders"))).select(*KEY))
+    mine = _materialize(receipts.join(touched, KEY, "left_semi"))
+    own_lines = lines.join(mine.select("tenant_id", F.col("id").alias("transaction_id")), ["tenant_id", "transaction_id"], "left_semi")
+    fresh = customer_metrics(mine, own_lines, products, as_of, calculated_at)
     kept = previous.join(touched, KEY, "left_anti")
     merged = _materialize(kept.unionByName(fresh.select(*previous.columns)))
     return tenant_level_columns(merged)

@@ -49,7 +49,8 @@ def load_exports(spark: SparkSession, export_lines: DataFrame, current: dict[str
     """Apply all new deliveries to the ``current`` tables, write the results to ``folder``, and return the report.
 
     ``current`` holds the tables by name; those that a first load creates may be absent. A table that
-    cannot be loaded keeps its rows, its files are reported as errors, and the others go on.
+    cannot be loaded keeps its rows, its files are reported as errors, and the others go on. A ``folder``
+    that already holds one of the tables stops the load, and the table stays as it is.
     """
     tenants = current["tenants"]
     lines = new_lines(export_lines, current.get(APPLIED))
@@ -78,6 +79,8 @@ def load_exports(spark: SparkSession, export_lines: DataFrame, current: dict[str
         try:
             write_tables({name: build()}, folder)
         except (PySparkException, Py4JJavaError) as error:
+            if isinstance(error, PySparkException) and error.getCondition() == "PATH_ALREADY_EXISTS":
+                raise  # the table is not this load's own
             failed += [(file, str(error)[:1000]) for file in files]
             old[name].write.mode("overwrite").parquet(f"{folder}/{name}.parquet")  # what this load has left half written
     problems = spark.createDataFrame(failed, "file_name string, problem string")
