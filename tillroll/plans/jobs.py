@@ -406,6 +406,34 @@ def classify_products(spark, path, model=None):
     return updated
 
 
+# ------------------------------------------------------------------ stores, employees, reconciliation
+
+def store_sales(spark, path):
+    from tillroll.operators import sellers
+    w = _w(spark, path)
+    return sellers.store_sales(w.receipts, w.table("stores"))
+
+
+def employee_sales(spark, path):
+    from tillroll.operators import sellers
+    w = _w(spark, path)
+    return sellers.employee_sales(w.receipts, w.table("employees"))
+
+
+def receipt_line_reconciliation(spark, path):
+    from tillroll.operators import reconcile
+    w = _w(spark, path)
+    return reconcile.receipt_line_reconciliation(w.receipts, w.receipt_lines, w.products)
+
+
+def bonus_balance_reconciliation(spark, path):
+    from tillroll.operators import ingest as I
+    from tillroll.operators import reconcile
+    w = _w(spark, path)
+    return reconcile.bonus_balance_reconciliation(I.bonus_ledger_from_exports(w.export_lines, w.tenants),
+                                                  I.bonus_balances_from_exports(w.export_lines, w.tenants))
+
+
 # ------------------------------------------------------------------ streams
 
 def _stream_folder(spark) -> str:
