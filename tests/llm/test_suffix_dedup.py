@@ -4,7 +4,7 @@ import random
 import numpy as np
 
 from tests.llm.brute_force import ODD_TEXTS, odd_documents
-from tillroll.llm import suffix_dedup
+from tillroll.llm import suffix_dedup, repeats
 
 
 def plain(texts, length=100):
@@ -57,3 +57,16 @@ def test_empty_null_and_repeated_ids(spark):
     rows = [(None, text), (1, text), (1, text + "later"), (2, None)]
     found = suffix_dedup.digests(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found) == [(0, 101, 0), (1, 101, 101), (2, 0, 0)]
+
+
+def test_line_in_every_document(spark):
+    rng = random.Random(2)
+    line = "a line that stands in every document, whatever else is in it\n"
+    texts = [f"{rng.random()} {rng.random()} {rng.choice('ab') * 30}" + line + f"{rng.choice('ab') * 25} {rng.random()} {rng.random()}" for _ in range(300)]
+    docs = odd_documents(spark, texts).repartition(3)
+    rule = repeats.WindowRule(100, suffix_dedup.MARKED, within=True)
+    assert len(repeats.common_marks(docs, suffix_dedup._items, rule))
+    # however many documents hold the line, few pieces around it meet
+    met = repeats.find_pieces(docs, suffix_dedup._items, rule).where("NOT copied").groupBy("mark").count().agg({"count": "max"}).first()[0]
+    assert (met or 0) <= 3 * repeats.COMMON_PIECES
+    assert {r.doc_id: tuple(r)[1:] for r in suffix_dedup.digests(docs).collect()} == plain(texts)

@@ -11,6 +11,10 @@ pieces with the same ``mark`` hash have to meet:
   the operator that asked;
 * all others, most of a corpus, hold no repeated window.
 
+A line that very many documents hold would bring all their pieces to one task. So marks that many
+different pieces have are found first, and the windows around them travel one by one, each under a hash
+of its own: they spread over all tasks, and only equal windows meet.
+
 Tasks settle the copies among their own pieces before anything is shuffled, so a mark sends one row per
 task, however many documents share it.
 """
@@ -27,10 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.text_block import RangeHashes, TextBlock, blocks, mix
+from tillroll.session import saved
 
 #: A null id stands first in order, as in Spark's own sorting.
 NULL_ID = -(1 << 63)
 SETTLED_ROWS = 1 << 19
+#: A mark is common if about this share of all pieces have it, and so many different ones in one task.
+COMMON_SHARE, COMMON_PIECES = 1e-4, 32
 DECIDED_BYTES = 8 << 20
 RANGE = "doc_id long, start long, n long"
 _FIELDS = ["mark", "whole", "doc_id", "start", "n", "copied"]
@@ -67,8 +74,11 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return chosen.groupBy("doc_id").agg(F.min("text").alias("text"))
 
 
-def cut_pieces(items: Items, rule: WindowRule) -> tuple[np.ndarray, ...]:
-    """For each piece: hash of its mark, hash of all of it, its text, first window and number of windows."""
+def cut_pieces(items: Items, rule: WindowRule, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each piece: hash of its mark, hash of all of it, its text, first window and number of windows.
+
+    Around ``common`` marks every window is a piece of its own, and all of it is its mark.
+    """
     width = rule.length - rule.marked + 1
     least = (items.local & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(items.local), dtype=np.uint64)
     span = 1
@@ -86,9 +96,46 @@ def cut_pieces(items: Items, rule: WindowRule) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     n = np.diff(first, append=len(start))
     start, place, text = start[first], place[first], text[first]
-    mark = items.hashes.of(place, place + rule.marked)
-    whole = items.hashes.of(start, start + n - 1 + rule.length)
-    return mark.view(np.int64), whole.view(np.int64), text, start - items.bounds[text], n
+    mark = items.hashes.of(place, place + rule.marked).view(np.int64)
+    single = np.isin(mark, common)
+    if single.any():
+        times = np.where(single, n, 1)
+        piece = np.repeat(np.arange(len(n)), times)
+        start = start[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(times) - times, times)
+        mark, text, single, n = mark[piece], text[piece], single[piece], np.where(single, 1, n)[piece]
+    whole = items.hashes.of(start, start + n - 1 + rule.length).view(np.int64)
+    return np.where(single, whole, mark), whole, text, start - items.bounds[text], n
+
+
+def common_marks(docs: DataFrame, items: Callable[[TextBlock], Items], rule: WindowRule) -> np.ndarray:
+    """Marks that very many different pieces have, from all documents; at most 2 / COMMON_SHARE of them.
+
+    A task counts copies once, and reports the marks that are common among its own pieces. A mark that is common
+    overall is so in enough tasks to show in the sum of their reports.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def report() -> pa.RecordBatch:
+            mark, whole = (np.concatenate(x) for x in zip(*held, strict=True))
+            held.clear()
+            found, n = np.unique(mark[np.unique(whole, return_index=True)[1]], return_counts=True)
+            often = n >= max(COMMON_PIECES, COMMON_SHARE / 2 * len(mark))
+            # the row without a mark counts all pieces
+            return pa.record_batch({"mark": pa.array([None, *found[often].tolist()], pa.int64()),
+                                    "pieces": pa.array([len(mark), *n[often].tolist()], pa.int64())})
+
+        for batch in blocks(batches, "text"):
+            held.append(cut_pieces(items(TextBlock(batch.column("text"))), rule, np.zeros(0, np.int64))[:2])
+            if sum(len(x[0]) for x in held) > SETTLED_ROWS:
+                yield report()
+        if held:
+            yield report()
+
+    counts = saved(docs.select("text").mapInArrow(count, "mark long, pieces long").groupBy("mark").agg(F.sum("pieces").alias("pieces")), "marks")
+    total = counts.where("mark IS NULL").agg(F.sum("pieces")).first()[0] or 0
+    found = counts.where(F.col("mark").isNotNull() & (F.col("pieces") >= COMMON_SHARE / 2 * total)).select("mark").collect()
+    return np.sort(np.array([row.mark for row in found], np.int64))
 
 
 def copies(whole: np.ndarray, doc_id: np.ndarray, start: np.ndarray, rule: WindowRule) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +155,8 @@ def find_pieces(docs: DataFrame, items: Callable[[TextBlock], Items], rule: Wind
 
     Pieces that are not copies share their mark with a different piece.
     """
+    common = common_marks(docs, items, rule)
+
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
@@ -121,7 +170,7 @@ def find_pieces(docs: DataFrame, items: Callable[[TextBlock], Items], rule: Wind
             return pa.record_batch([mark, whole, doc_id, start, n, copied], names=_FIELDS)
 
         for batch in blocks(batches, "text"):
-            mark, whole, text, start, n = cut_pieces(items(TextBlock(batch.column("text"))), rule)
+            mark, whole, text, start, n = cut_pieces(items(TextBlock(batch.column("text"))), rule, common)
             held.append((mark, whole, batch.column("doc_id").to_numpy()[text], start, n))
             if sum(len(x[0]) for x in held) > SETTLED_ROWS:
                 yield settle()
