@@ -496,6 +496,32 @@ def rfm_segment_summary(receipts, as_of=DEFAULT_AS_OF) -> DataFrame:
                  F.sum("revenue").cast("decimal(38,2)").alias("total_revenue")))
 
 
+def rfm_segment_migration(receipts: DataFrame, first: str = "2021-04-01", last: str = "2025-01-01") -> DataFrame:
+    """How buyers move between RFM segments from one quarter's first day to the next, and what they spent in between.
+
+    Receipts are reduced to one row per buyer and quarter; each such row counts at every later date, so
+    the work is bounded by buyers times quarters. Buyers without a receipt before the earlier date come from no segment.
+    """
+    before = F.add_months(F.lit(first).cast("date"), -3)
+    # the first date at which a receipt counts
+    counts_from = F.greatest(before, F.add_months(F.trunc("transaction_date", "quarter"), 3))
+    quarters = (receipts.where(F.col("customer_id").isNotNull() & (F.col("transaction_date") < as_of_literal(last)))
+                .groupBy(*KEY, counts_from.alias("counts_from")).agg(
+                    F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"),
+                    F.min("transaction_date").alias("first_ts"), F.max("transaction_date").alias("last_ts")))
+    dates = F.sequence("counts_from", F.lit(last).cast("date"), F.expr("INTERVAL 3 MONTH"))
+    state = (quarters.repartition(*KEY).withColumn("as_of", F.explode(dates)).groupBy(*KEY, "as_of").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("revenue"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum(F.when(F.col("counts_from") == F.col("as_of"), F.col("amount"))).alias("spent")))
+    months = days_between(F.col("first_ts"), F.col("last_ts")) / F.lit(30.0)
+    state = state.select(*KEY, "as_of", "revenue", "spent", (F.col("n") / F.greatest(F.lit(1.0), months)).alias("frequency"),
+                         days_between(F.col("last_ts"), F.col("as_of").cast("timestamp_ntz")).alias("recency"))
+    named = state.select(*KEY, "as_of", "spent", rfm_segment(_rfm_cols()[-1]).alias("to_segment"))
+    moved = named.withColumn("from_segment", F.lag("to_segment").over(Window.partitionBy(*KEY).orderBy("as_of")))
+    return (moved.where(F.col("as_of") > before).groupBy("tenant_id", "as_of", "from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("buyers"), F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(38,2)").alias("revenue")))
+
+
 def monthly_lifecycle_snapshots(receipts: DataFrame, first: str = "2021-02-01", last: str = "2025-01-01") -> DataFrame:
     """Back-test: lifecycle stage counts per tenant at the start of every month.
 

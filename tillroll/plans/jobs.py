@@ -77,6 +77,10 @@ def rfm_segment_summary(spark, path) -> DataFrame:
     return C.rfm_segment_summary(_w(spark, path).receipts, AS_OF)
 
 
+def rfm_segment_migration(spark, path) -> DataFrame:
+    return C.rfm_segment_migration(_w(spark, path).receipts)
+
+
 # ------------------------------------------------------------------ time
 
 def sales_by_weekday(spark, path):
@@ -123,6 +127,11 @@ def peak_hours(spark, path):
     return T.peak_hours(_w(spark, path).receipts)
 
 
+def daily_revenue_forecast(spark, path):
+    from tillroll.operators import forecast
+    return forecast.daily_revenue_forecast(_w(spark, path).receipts, AS_OF)
+
+
 # ------------------------------------------------------------------ discounts
 
 def discount_overview(spark, path):
@@ -168,6 +177,11 @@ def discount_cannibalization(spark, path):
     return D.discount_cannibalization(_w(spark, path).receipts)
 
 
+def discount_offer_results(spark, path):
+    w = _w(spark, path)
+    return D.discount_offer_results(w.receipt_lines, w.receipts, w.discounts)
+
+
 # ------------------------------------------------------------------ products
 
 def _lrp(spark, path):
@@ -231,6 +245,11 @@ def product_velocity(spark, path):
     return P.product_velocity(*_lrp(spark, path))
 
 
+def product_recommendations(spark, path):
+    from tillroll.operators import recommend
+    return recommend.product_recommendations(*_lrp(spark, path))
+
+
 # ------------------------------------------------------------------ dashboards
 
 def dashboard_kpis(spark, path):
