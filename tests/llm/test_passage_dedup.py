@@ -59,7 +59,8 @@ def test_empty_null_and_repeated_ids(spark):
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [(0, 60, 0), (1, 60, 60), (2, 0, 0)]
 
 
-def test_line_in_every_document(spark):
+def test_line_in_every_document(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_PIECES", 50)
     rng = random.Random(2)
     line = " a line that stands in every document whatever else is in it and that goes on for some thirty words so that it is well below the length of a repeated passage "
     texts = [" ".join(map(str, rng.choices(range(999), k=40))) + rng.choice([" x", " y"]) * 15 + line + "z " * 12 + " ".join(map(str, rng.choices(range(999), k=40)))
@@ -69,5 +70,5 @@ def test_line_in_every_document(spark):
     assert len(repeats.common_marks(docs, passage_dedup._items, rule))
     # however many documents hold the line, few pieces around it meet
     met = repeats.find_pieces(docs, passage_dedup._items, rule).where("NOT copied").groupBy("mark").count().agg({"count": "max"}).first()[0]
-    assert (met or 0) <= 3 * repeats.COMMON_PIECES
+    assert (met or 0) <= 2 * repeats.COMMON_PIECES
     assert {r.doc_id: tuple(r)[1:] for r in passage_dedup.digests(docs).collect()} == plain(texts)

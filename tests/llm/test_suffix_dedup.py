@@ -59,7 +59,8 @@ def test_empty_null_and_repeated_ids(spark):
     assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found) == [(0, 101, 0), (1, 101, 101), (2, 0, 0)]
 
 
-def test_line_in_every_document(spark):
+def test_line_in_every_document(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_PIECES", 50)
     rng = random.Random(2)
     line = "a line that stands in every document, whatever else is in it\n"
     texts = [f"{rng.random()} {rng.random()} {rng.choice('ab') * 30}" + line + f"{rng.choice('ab') * 25} {rng.random()} {rng.random()}" for _ in range(300)]
@@ -68,5 +69,5 @@ def test_line_in_every_document(spark):
     assert len(repeats.common_marks(docs, suffix_dedup._items, rule))
     # however many documents hold the line, few pieces around it meet
     met = repeats.find_pieces(docs, suffix_dedup._items, rule).where("NOT copied").groupBy("mark").count().agg({"count": "max"}).first()[0]
-    assert (met or 0) <= 3 * repeats.COMMON_PIECES
+    assert (met or 0) <= 2 * repeats.COMMON_PIECES
     assert {r.doc_id: tuple(r)[1:] for r in suffix_dedup.digests(docs).collect()} == plain(texts)

@@ -36,8 +36,9 @@ from tillroll.session import saved
 #: A null id stands first in order, as in Spark's own sorting.
 NULL_ID = -(1 << 63)
 SETTLED_ROWS = 1 << 19
-#: A mark is common if about this share of all pieces have it, and so many different ones in one task.
-COMMON_SHARE, COMMON_PIECES = 1e-4, 32
+#: A mark is common if about so many different pieces have it, or this share of all pieces if that is more.
+#: Tasks report marks that so many of their own pieces have.
+COMMON_PIECES, COMMON_SHARE, REPORTED_PIECES = 20_000, 1e-6, 8
 DECIDED_BYTES = 8 << 20
 RANGE = "doc_id long, start long, n long"
 _FIELDS = ["mark", "whole", "doc_id", "start", "n", "copied"]
@@ -108,10 +109,10 @@ def cut_pieces(items: Items, rule: WindowRule, common: np.ndarray) -> tuple[np.n
 
 
 def common_marks(docs: DataFrame, items: Callable[[TextBlock], Items], rule: WindowRule) -> np.ndarray:
-    """Marks that very many different pieces have, from all documents; at most 2 / COMMON_SHARE of them.
+    """Marks that very many different pieces have, from all documents; at most 1 / COMMON_SHARE of them.
 
-    A task counts copies once, and reports the marks that are common among its own pieces. A mark that is common
-    overall is so in enough tasks to show in the sum of their reports.
+    A task counts copies once, and reports the marks that several of its own pieces have. What a mark loses by
+    tasks that do not report it is less than REPORTED_PIECES for each SETTLED_ROWS pieces of the corpus.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -120,7 +121,7 @@ def common_marks(docs: DataFrame, items: Callable[[TextBlock], Items], rule: Win
             mark, whole = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
             found, n = np.unique(mark[np.unique(whole, return_index=True)[1]], return_counts=True)
-            often = n >= max(COMMON_PIECES, COMMON_SHARE / 2 * len(mark))
+            often = n >= REPORTED_PIECES
             # the row without a mark counts all pieces
             return pa.record_batch({"mark": pa.array([None, *found[often].tolist()], pa.int64()),
                                     "pieces": pa.array([len(mark), *n[often].tolist()], pa.int64())})
@@ -134,7 +135,7 @@ def common_marks(docs: DataFrame, items: Callable[[TextBlock], Items], rule: Win
 
     counts = saved(docs.select("text").mapInArrow(count, "mark long, pieces long").groupBy("mark").agg(F.sum("pieces").alias("pieces")), "marks")
     total = counts.where("mark IS NULL").agg(F.sum("pieces")).first()[0] or 0
-    found = counts.where(F.col("mark").isNotNull() & (F.col("pieces") >= COMMON_SHARE / 2 * total)).select("mark").collect()
+    found = counts.where(F.col("mark").isNotNull() & (F.col("pieces") >= max(COMMON_PIECES, COMMON_SHARE * total))).select("mark").collect()
     return np.sort(np.array([row.mark for row in found], np.int64))
 
 
