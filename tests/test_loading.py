@@ -1,7 +1,6 @@
 """Loads write tables that the next load continues from."""
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tillroll.operators import ingest
@@ -44,10 +43,14 @@ def test_a_failed_table_does_not_stop_the_others(spark, data_dir, tmp_path, monk
     assert not spark.read.parquet(f"{tmp_path}/out/import_logs.parquet").where("error_message LIKE '%made up for the test%'").isEmpty()
 
 
-def test_a_folder_in_use_stays_as_it_is(spark, data_dir, tmp_path):
+def test_a_folder_in_use_stays_as_it_is(spark, data_dir, tmp_path, monkeypatch):
+    def broken(*_):
+        return spark.range(1).select("no such column")
+
+    monkeypatch.setattr(ingest, "merge_receipt_exports", broken)
     source = f"{data_dir}/sf0.001"
     spark.range(3).write.parquet(f"{tmp_path}/used/receipts.parquet")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         load(spark, Warehouse(spark, source).export_lines, source, f"{tmp_path}/used")
     assert spark.read.parquet(f"{tmp_path}/used/receipts.parquet").count() == 3
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +40,16 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFra
     return found
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def new_lines(export_lines: DataFrame, applied: DataFrame | None) -> DataFrame:
     """The lines of deliveries that no earlier load has applied."""
     return export_lines if applied is None else export_lines.join(applied, ["tenant_code", "batch_id"], "left_anti")
@@ -50,7 +60,7 @@ def load_exports(spark: SparkSession, export_lines: DataFrame, current: dict[str
 
     ``current`` holds the tables by name; those that a first load creates may be absent. A table that
     cannot be loaded keeps its rows, its files are reported as errors, and the others go on. A ``folder``
-    that already holds one of the tables stops the load, and the table stays as it is.
+    that already holds one of the tables stops the load before it writes anything.
     """
     tenants = current["tenants"]
     lines = new_lines(export_lines, current.get(APPLIED))
@@ -74,6 +84,9 @@ def load_exports(spark: SparkSession, export_lines: DataFrame, current: dict[str
         "bonus_movements": (["НачисленныеБонусы.txt", "СписанныеБонусы.txt"], appended("bonus_movements", I.bonus_ledger_from_exports)),
         "bonus_balances": (["ОстаткиНаБонусномСчете.txt"], balances),
     }
+    for name in steps:
+        if _exists(spark, f"{folder}/{name}.parquet"):
+            raise FileExistsError(f"{folder}/{name}.parquet")
     failed: list[tuple[str, str]] = []
     for name, (files, build) in steps.items():
         try:
