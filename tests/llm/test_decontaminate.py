@@ -47,3 +47,14 @@ def test_empty_benchmark_and_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_passages(docs, none).where("contaminated").count() == 0
     assert decontaminate.find_passages(docs.limit(0), none).count() == 0
+
+
+def test_items_without_an_id(spark):
+    question = "one two three four five six seven eight nine ten"
+    benchmark = spark.createDataFrame([(None, question), (None, None), (1, "other words")], "item_id long, text string")
+    docs = odd_documents(spark, [f"Before {question} after", "nothing here", f"other words {question}"])
+    nothing, other = (hashlib.sha256(x).hexdigest() for x in (b"", b"1"))
+    for size in (64 << 20, 20):
+        found = {r.doc_id: tuple(r)[1:6] for r in decontaminate.find_passages(docs, benchmark, max_benchmark_bytes=size).collect()}
+        assert found == {0: (12, 10, 0, nothing, True), 1: (2, 0, 0, nothing, False), 2: (12, 12, 1, other, True)}
+        assert [r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark, max_benchmark_bytes=size).collect()] == [1]

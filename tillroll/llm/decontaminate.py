@@ -5,29 +5,32 @@ characters. The automaton holds every window of ``window`` consecutive words of
 item of fewer words is one window), and each document is scanned once. Hits are mapped back from the
 normalised text to word numbers, and from there to places in the original text.
 
-The automaton is built from the benchmark on the driver and sent to the tasks, so the benchmark has
-to be small: its size is checked against ``max_benchmark_bytes`` first. A larger benchmark is cut
-into parts by a hash of the item; each task then scans its documents with one automaton after the
-other and puts the results together.
+The benchmark is written to the shared checkpoint folder, in parts of about ``max_benchmark_bytes`` by
+a hash of the item. Each task scans its documents with the automaton of one part after the other and
+puts the results together, so that no process holds more than one part at a time.
 
 Null and empty texts have no words; items without words match nothing. Rows with the same item id
-count as one item; documents are judged row by row.
+count as one item. Items without an id count for the words that are hit, but not among the items found.
+Documents are judged row by row.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.text_block import blocks
+from tillroll.session import new_shared_folder
 
 SCAN_BYTES = 8 << 20
 
@@ -52,7 +55,7 @@ def _joined(text: bytes | None) -> tuple[list[bytes], str]:
 class Passages:
     """The automaton over all windows of the test items."""
 
-    def __init__(self, items: list[tuple[str, bytes | None]], window: int):
+    def __init__(self, items: Iterable[tuple[str | None, bytes | None]], window: int):
         patterns: dict[str, set[str]] = defaultdict(set)
         lengths: dict[str, int] = {}
         for item, text in items:
@@ -60,7 +63,7 @@ class Passages:
             for i in range(max(1, len(words) - window + 1) if words else 0):
                 part = words[i : i + window]
                 key = b" ".join([b"", *part, b""]).decode("latin-1")
-                patterns[key].add(item)
+                patterns[key].update([] if item is None else [item])
                 lengths[key] = len(part)
         self.automaton = ahocorasick.Automaton()
         for key, found in patterns.items():
@@ -99,18 +102,21 @@ def original_ranges(text: bytes, ranges: list[tuple[int, int]]) -> list[tuple[in
 
 
 @lru_cache(maxsize=1)
-def _passages(items: tuple[tuple[str, bytes | None], ...], window: int) -> Passages:
-    return Passages(list(items), window)
+def _passages(part: str, window: int) -> Passages:
+    store, path = pafs.FileSystem.from_uri(part)
+    items = pq.read_table(path, filesystem=store)
+    return Passages(zip(items["item_id"].to_pylist(), items["text"].to_pylist(), strict=True), window)
 
 
-def benchmark_parts(benchmark: DataFrame, max_benchmark_bytes: int) -> Iterator[tuple[tuple[str, bytes | None], ...]]:
-    """The test items, in parts of about ``max_benchmark_bytes`` at most."""
+def save_parts(benchmark: DataFrame, max_benchmark_bytes: int) -> list[str]:
+    """Write the test items in parts of about ``max_benchmark_bytes``, and return the folder of each."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.encode("text", "UTF-8").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // max_benchmark_bytes + 1
+    folder, parts = new_shared_folder(benchmark.sparkSession, "benchmark"), size // max_benchmark_bytes + 1
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else items
-        yield tuple((r.item_id, None if r.text is None else bytes(r.text)) for r in chosen.where("item_id IS NOT NULL").collect())
+        chosen.write.parquet(f"{folder}/{part}")
+    return [f"{folder}/{part}" for part in range(parts)]
 
 
 def _merged(parts: list[tuple[int, list[tuple[int, int]], set[str]]]) -> tuple[int, list[tuple[int, int]], set[str]]:
@@ -125,10 +131,13 @@ def _merged(parts: list[tuple[int, list[tuple[int, int]], set[str]]]) -> tuple[i
     return parts[0][0], ranges, set().union(*(items for _, _, items in parts))
 
 
-def _scan(texts: list[bytes | None], parts: list[tuple], window: int) -> list[tuple[int, list[tuple[int, int]], set[str]]]:
+def _scan(texts: list[bytes | None], parts: list[str], window: int) -> list[tuple[int, list[tuple[int, int]], set[str]]]:
     """Find the passages of all parts, with one automaton in memory at a time."""
     found: list[list] = [[] for _ in texts]
     for part in parts:
+        if len(parts) > 1:
+            passages = None
+            _passages.cache_clear()  # the last part goes before the next one is loaded
         passages = _passages(part, window)
         for text, own in zip(texts, found, strict=True):
             own.append(passages.find(text))
@@ -140,7 +149,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_b
 
     ``hits`` lists the byte ranges of the original text that belong to test passages.
     """
-    parts = list(benchmark_parts(benchmark, max_benchmark_bytes))
+    parts = save_parts(benchmark, max_benchmark_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", SCAN_BYTES):
@@ -163,7 +172,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_b
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_benchmark_bytes: int = 64 << 20) -> DataFrame:
     """The documents that hold no test passage, with all their columns."""
-    parts = list(benchmark_parts(benchmark, max_benchmark_bytes))
+    parts = save_parts(benchmark, max_benchmark_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", SCAN_BYTES):
