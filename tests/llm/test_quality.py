@@ -1,6 +1,6 @@
 from collections import Counter
 
-
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import ODD_TEXTS, odd_documents, words
@@ -51,3 +51,14 @@ def test_empty_table_and_filter(spark):
     kept = quality.keep_good(docs, model)
     assert kept.schema == docs.schema
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in quality.judge(docs, model).where("kept").collect()}
+
+
+def ratio(model, word):
+    return model.ratios[quality.Words(pa.array([word])).sequences()[0][0]]
+
+
+def test_toxic_documents_are_not_trusted(spark):
+    docs = odd_documents(spark, [f"{'toxic' if i % 2 else 'kind'} words" for i in range(80)])
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(80)], "doc_id long, quality int, toxic int")
+    model = quality.fit(docs, labels)
+    assert ratio(model, "toxic") < ratio(model, "kind") - 1

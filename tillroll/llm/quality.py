@@ -1,7 +1,7 @@
 """Quality rules: counted text rules and a log-likelihood ratio against trusted text.
 
 Two word models are counted over hashed one- and two-word sequences: one over all documents, one
-over documents that people labelled as good. A document's score is the mean, over its sequences,
+over documents that people labelled as good and not as toxic. A document's score is the mean, over its sequences,
 of the log of how much likelier each is in trusted text. Every document whose score lies below a
 fixed threshold is rejected; nothing is drawn at random.
 
@@ -10,7 +10,8 @@ documents whose ids hash lowest. Half of them are counted, the other half set th
 the score that all but ``lost_share`` of them reach.
 
 Null and empty texts have no words and fail the word-count rule. Repeated ids are judged row by
-row. Without trusted documents only the counted rules apply.
+row. Without trusted documents only the counted rules apply. Toxic documents are not trusted, but
+nothing here looks for them: they are kept if they pass the rules and the score.
 """
 
 from __future__ import annotations
@@ -111,8 +112,10 @@ def scores(w: Words, ratios: np.ndarray) -> np.ndarray:
 
 
 def _trusted_sample(labels: DataFrame, max_trusted: int) -> DataFrame:
-    """At most ``max_trusted`` ids labelled good and never bad, half of them held out."""
-    good = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    """At most ``max_trusted`` ids labelled good and never bad or toxic, half of them held out."""
+    toxic = F.coalesce(F.max(F.col("toxic").cast("int")), F.lit(0)) if "toxic" in labels.columns else F.lit(0)
+    good = (labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"), toxic.alias("toxic"))
+            .where("quality = 1 AND toxic = 0"))
     spread = F.xxhash64("doc_id")
     return (good.orderBy(spread, "doc_id").limit(max_trusted)
             .select(F.col("doc_id").alias("trusted_id"), (F.pmod(spread, F.lit(2)) == 0).alias("counted")))
