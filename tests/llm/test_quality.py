@@ -62,3 +62,12 @@ def test_toxic_documents_are_not_trusted(spark):
     labels = spark.createDataFrame([(i, 1, i % 2) for i in range(80)], "doc_id long, quality int, toxic int")
     model = quality.fit(docs, labels)
     assert ratio(model, "toxic") < ratio(model, "kind") - 1
+
+
+def test_all_trusted_documents_are_counted(spark):
+    """Only held-out ones are not, however few documents may be held out."""
+    docs = odd_documents(spark, [f"own{i}" for i in range(80)])
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
+    model = quality.fit(docs, labels, max_trusted=4)
+    trusted, other = ([ratio(model, f"own{i}") for i in some] for some in (range(40), range(40, 80)))
+    assert sum(one > max(other) for one in trusted) >= 36

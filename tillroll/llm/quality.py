@@ -5,9 +5,9 @@ over documents that people labelled as good and not as toxic. A document's score
 of the log of how much likelier each is in trusted text. Every document whose score lies below a
 fixed threshold is rejected; nothing is drawn at random.
 
-The word models take all documents. Only labelled rows are sampled: the ``max_trusted`` trusted
-documents whose ids hash lowest. Half of them are counted, the other half set the threshold, at
-the score that all but ``lost_share`` of them reach.
+The word models take all documents, and all trusted ones but those held out: half of the
+``max_trusted`` trusted documents whose ids hash lowest. These set the threshold, at the score that
+all but ``lost_share`` of them reach.
 
 Null and empty texts have no words and fail the word-count rule. Repeated ids are judged row by
 row. Without trusted documents only the counted rules apply. Toxic documents are not trusted, but
@@ -111,39 +111,38 @@ def scores(w: Words, ratios: np.ndarray) -> np.ndarray:
     return total / np.maximum(np.bincount(text, minlength=len(w.block)), 1)
 
 
-def _trusted_sample(labels: DataFrame, max_trusted: int) -> DataFrame:
-    """At most ``max_trusted`` ids labelled good and never bad or toxic, half of them held out."""
+def _trusted(labels: DataFrame) -> DataFrame:
+    """The ids labelled good and never bad or toxic."""
     toxic = F.coalesce(F.max(F.col("toxic").cast("int")), F.lit(0)) if "toxic" in labels.columns else F.lit(0)
-    good = (labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"), toxic.alias("toxic"))
-            .where("quality = 1 AND toxic = 0"))
-    spread = F.xxhash64("doc_id")
-    return (good.orderBy(spread, "doc_id").limit(max_trusted)
-            .select(F.col("doc_id").alias("trusted_id"), (F.pmod(spread, F.lit(2)) == 0).alias("counted")))
+    return (labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"), toxic.alias("toxic"))
+            .where("quality = 1 AND toxic = 0").select(F.col("doc_id").cast("long").alias("doc_id")))
+
+
+def _count(texts: DataFrame) -> np.ndarray:
+    """How often the texts hold the sequences of each bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(BUCKETS, np.int64)
+        for batch in blocks(batches, "text"):
+            totals += np.bincount(Words(batch.column("text")).sequences()[0], minlength=BUCKETS)
+        seen = np.flatnonzero(totals)
+        yield pa.record_batch({"bucket": seen, "n": totals[seen]})
+
+    # one row per bucket at most
+    counts = texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(BUCKETS)
+    totals[counts.bucket] = counts.n
+    return totals
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_trusted: int = 20_000, lost_share: float = 0.005) -> QualityModel:
     """Count both word models over ``docs`` and set the threshold on held-out trusted documents."""
-    # at most max_trusted rows of an id and a flag
-    sample = F.broadcast(_trusted_sample(labels, max_trusted))
+    good, spread = _trusted(labels), F.xxhash64("doc_id")
+    # at most max_trusted ids
+    held_out = F.broadcast(good.orderBy(spread, "doc_id").limit(max_trusted).where(F.pmod(spread, F.lit(2)) != 0))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, trusted = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for batch in blocks(batches, "text"):
-            bucket, text = Words(batch.column("text")).sequences()
-            counted = batch.column("counted").to_numpy(zero_copy_only=False).astype(bool)
-            totals += np.bincount(bucket, minlength=BUCKETS)
-            trusted += np.bincount(bucket[counted[text]], minlength=BUCKETS)
-        seen = np.flatnonzero(totals)
-        yield pa.record_batch({"bucket": seen, "n": totals[seen], "n_trusted": trusted[seen]})
-
-    marked = texts.join(sample, texts.doc_id == F.col("trusted_id"), "left")
-    counts = (marked.select("text", F.coalesce("counted", F.lit(False)).alias("counted"))
-              .mapInArrow(count, "bucket long, n long, n_trusted long")
-              .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"))
-              .toPandas())  # one row per bucket at most
-    totals, trusted = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    totals[counts.bucket], trusted[counts.bucket] = counts.n, counts.n_trusted
+    # the trusted ids grow with the input, so they are dealt to the tasks by id and not sent to all
+    counted = good.join(held_out, "doc_id", "left_anti").hint("shuffle_hash")
+    totals, trusted = _count(texts), _count(texts.join(counted, "doc_id"))
     if not trusted.sum():
         return QualityModel(np.zeros(BUCKETS), -np.inf)
     ratios = np.log((trusted + 1) / (trusted.sum() + BUCKETS)) - np.log((totals + 1) / (totals.sum() + BUCKETS))
@@ -152,8 +151,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_trusted: int = 20_000, lost_shar
         for batch in blocks(batches, "text"):
             yield pa.record_batch({"score": scores(Words(batch.column("text")), ratios)})
 
-    held_out = texts.join(sample.where("NOT counted"), texts.doc_id == F.col("trusted_id")).select("text")
-    reached = held_out.mapInArrow(score, "score double").agg(F.percentile("score", F.lit(lost_share))).first()[0]
+    reached = texts.join(held_out, "doc_id").select("text").mapInArrow(score, "score double").agg(F.percentile("score", F.lit(lost_share))).first()[0]
     return QualityModel(ratios, -np.inf if reached is None else reached)
 
 
