@@ -35,28 +35,61 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
+#: Ranges are hashed modulo a prime, twice with different bases. Modulo a power of two, some regular
+#: strings (Thue-Morse words) would have equal hashes whatever the base.
+_PRIME = (1 << 31) - 1
+_BASES = (0x3C6EF372, 0x1F83D9AB)
+_STRETCH = 1 << 14
+
+
+def _remainders(values: np.ndarray) -> np.ndarray:
+    found = (values & np.uint64(_PRIME)) + (values >> np.uint64(31))
+    found = (found & np.uint64(_PRIME)) + (found >> np.uint64(31))
+    found -= np.uint64(_PRIME) * (found >= _PRIME)
+    return found
+
+
+def _series(base: int, size: int) -> np.ndarray:
+    """The first powers of ``base`` modulo the prime."""
+    found = np.ones(size, np.uint64)
+    done = 1
+    while done < size:
+        more = min(done, size - done)
+        found[done : done + more] = _remainders(found[:more] * np.uint64(pow(base, done, _PRIME)))
+        done += more
+    return found.astype(np.uint32)
+
+
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+def _powers(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(_series(base, size), _series(pow(base, -1, _PRIME), size)) for base in _BASES]
 
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, at least ``size`` of them."""
+def powers(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each base, its powers and those of its inverse, at least ``size`` of them."""
     return _powers(BLOCK_BYTES * 9 // 8 if size <= BLOCK_BYTES * 9 // 8 else 1 << int(size).bit_length())
 
 
 class RangeHashes:
-    """64-bit hashes of any range of a sequence of 64-bit codes."""
+    """62-bit hashes of any range of a sequence of 64-bit codes."""
 
     def __init__(self, codes: np.ndarray):
-        self.sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes * powers(len(codes) + 1)[0][: len(codes)], out=self.sums[1:])
+        ups = [up for up, _ in powers(len(codes) + 1)]
+        self.sums = [np.zeros(len(codes) + 1, np.uint64) for _ in _BASES]
+        for at in range(0, len(codes), _STRETCH):  # short enough for the processor's cache
+            part = codes[at : at + _STRETCH]
+            for half, up, sums in zip((part & np.uint64(_PRIME), part >> np.uint64(33)), ups, self.sums, strict=True):
+                half *= up[at : at + len(part)]
+                high = half >> np.uint64(31)
+                half &= np.uint64(_PRIME)
+                half += high
+                half[0] += sums[at]
+                np.cumsum(half, out=sums[at + 1 : at + 1 + len(part)])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        down = powers(len(self.sums))[1]
-        return mix((self.sums[ends] - self.sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        high, low = (_remainders(_remainders(sums[ends] - sums[starts]) * down[starts])
+                     for sums, (_, down) in zip(self.sums, powers(len(self.sums[0])), strict=True))
+        return mix((high << np.uint64(31) | low) + (ends - starts).astype(np.uint64))
 
 
 def word_bytes(separators: bytes = WHITESPACE) -> np.ndarray:
