@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontaminate, passage_dedup, quality, secret_scan, simhash, suffix_dedup, token_counts, token_files, warc
+from tillroll.llm import bpe, decontaminate, language_crf, passage_dedup, quality, secret_scan, simhash, suffix_dedup, token_counts, token_files, warc
 from tillroll.session import new_shared_folder
 
 WORD_BPE = "word_bpe_49k.json"
@@ -76,3 +77,11 @@ def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and which test items it holds."""
     return decontaminate.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language from its text alone; a quarter of the documents is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "lang", "text")
+    return language_crf.predict(docs, language_crf.fit(docs.where(~held_out)), ("doc_id", "held_out"))
