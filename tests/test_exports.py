@@ -146,3 +146,13 @@ def test_replace_tenant_tables(spark):
     assert out["receipt_lines"].count() == 1 and out["customer_identifiers"].count() == 1
     assert [float(r.balance) for r in out["bonus_balances"].collect()] == [5.5]
     assert [r.tenant_id for r in out["customer_metrics"].collect()] == ["t-other"]
+
+
+def test_whole_numbers_have_no_bound_as_text(spark):
+    """Made-up receipt headers with durations of any size."""
+    head = "ПродажаЗаголовок.txt"
+    values = ["2147483648", "-99999999999999999999,9", "1 000,99", "-0.5", ".5", "1.5e3", "12x", "21"]
+    raw = [(head, 1, T0, i, ";".join(v if n == "duration" else "x" for n in E.LAYOUTS[head])) for i, v in enumerate(values)]
+    found = {r.line_no: r.value for r in E.parse_export_fields(lines(spark, raw)).where("field = 'duration'").collect()}
+    assert [found[i] for i in range(len(values))] == ["2147483648", "-99999999999999999999", "1000", "0", "0", "1500", None, "21"]
+    assert [typed(spark, "duration", v) for v in ("2147483648", "21,7")] == [None, 21]

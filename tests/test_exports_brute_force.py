@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import uuid
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -39,10 +40,8 @@ def typed(v, name):
         q = d.quantize(Decimal("0.001") if kind == "quantity" else Decimal("0.01"), rounding=ROUND_HALF_UP)
         return None if abs(q) >= Decimal(10) ** 16 else str(q)
     if kind == "int":
-        try:
-            return str(int(float(v.replace(",", ".").replace(" ", ""))))
-        except ValueError:
-            return None
+        number = re.fullmatch(r"([+-]?)([0-9]*)[.,]?[0-9]*", v.replace(" ", ""))
+        return str(int(number[1] + (number[2] or "0"))) if number and re.search("[0-9]", v) else None
     if kind == "bool":
         return "true" if v.lower() in E.TRUE_WORDS else "false"
     return v

@@ -57,6 +57,11 @@ def round_half(c: Column, places: int) -> Column:
     return (F.signum(c.cast("double")) * F.floor(scaled * F.lit(1 + 1e-14) + F.lit(0.5)) / F.lit(scale)).cast("double")
 
 
+def mean(value: Column) -> Column:
+    """The mean of an aggregate's decimals as a double; ``F.avg`` would round it to a few places."""
+    return F.sum(value).cast("double") / F.nullif(F.count(value), F.lit(0))
+
+
 def safe_ratio(num: Column, den: Column, default=0.0) -> Column:
     """num / den in double, or ``default`` when den is NULL or 0."""
     return F.when(den.isNull() | (den == 0), F.lit(default)).otherwise(

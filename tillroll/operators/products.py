@@ -17,7 +17,7 @@ from tillroll.functions import ordered
 from tillroll.functions.quantiles import exact_percentiles
 from tillroll.session import saved
 from tillroll.functions.exprs import (
-    as_of_date, as_of_literal, category_or_default, days_between, round_half, top_k,
+    as_of_date, as_of_literal, category_or_default, days_between, mean, round_half, top_k,
 )
 
 DEFAULT_AS_OF = "2025-01-01"
@@ -281,7 +281,7 @@ def new_products(lines, receipts, products, as_of=DEFAULT_AS_OF, days: int = 30,
 def price_segments(lines, products, approx_quantiles: bool = False) -> DataFrame:
     q = F.col("quantity")
     per = lines.groupBy("tenant_id", "product_id").agg(
-        F.avg("price").alias("avg_price"), F.sum(q).alias("total_qty"),
+        mean(F.col("price")).alias("avg_price"), F.sum(q).alias("total_qty"),
         F.sum(q * F.col("price")).alias("revenue"))
     per = per.join(products.select("tenant_id", F.col("id").alias("product_id")), ["tenant_id", "product_id"])
     ap = F.col("avg_price").cast("double")

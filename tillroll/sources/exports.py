@@ -197,9 +197,17 @@ def _number_text(v: Column) -> Column:
     return F.when(t.rlike(_NUMBER), t)
 
 
+def _whole(v: Column) -> Column:
+    """A number without what follows its point, of up to 38 digits."""
+    t = _number_text(v)
+    digits = F.concat(F.regexp_extract(t, "^([+-]?)([0-9]*)", 1), F.lit("0"), F.regexp_extract(t, "^([+-]?)([0-9]*)", 2))
+    power = t.try_cast("decimal(38,10)")
+    return F.when(t.rlike("[eE]"), F.signum(power).cast("decimal(38,0)") * F.floor(F.abs(power))).otherwise(digits.try_cast("decimal(38,0)"))
+
+
 def _int(v: Column) -> Column:
-    d = _number_text(v).try_cast("double")
-    return F.when(d.isNotNull() & (F.abs(d) < F.lit(2147483648.0)), d.cast("int"))
+    """A whole number for table columns, which hold four bytes; larger ones become NULL."""
+    return _whole(v).try_cast("int")
 
 
 def field_kind(name: str) -> str:
@@ -291,7 +299,7 @@ def _typed_text(v: Column, kind: Column) -> Column:
             .when(kind == "money", _number_text(v).try_cast("decimal(18,2)").cast("string"))
             .when(kind == "percent", _number_text(v).try_cast("decimal(18,2)").cast("string"))
             .when(kind == "quantity", _number_text(v).try_cast("decimal(18,3)").cast("string"))
-            .when(kind == "int", _int(v).cast("string"))
+            .when(kind == "int", _whole(v).cast("string"))
             .when(kind == "bool", F.when(v.isNotNull(), F.lower(v).isin(TRUE_WORDS)).cast("string"))
             .otherwise(v))
 
