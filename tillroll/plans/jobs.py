@@ -385,6 +385,24 @@ def import_tenant_exports(spark, path, folder: str | None = None):
     return L.load_exports(spark, w.export_lines, {n: w.table(n) for n in names}, folder or new_shared_folder(spark, "import"))
 
 
+def nightly_delivery_loads(spark, path, folder: str | None = None):
+    """Load what the store in ``folder`` has not seen, the last night apart from those before it, and report every delivery.
+
+    Called again with the same folder, it carries on from the tables there.
+    """
+    from pyspark.sql import functions as F
+
+    from tillroll.plans import nightly_loads as N
+    w = _w(spark, path)
+    names = ("tenants", "customer_groups", "employees", "stores", "discounts", "products", "customers", "receipts",
+             "receipt_lines", "import_logs")
+    store = N.Store(spark, folder or new_shared_folder(spark, "nightly-loads"), {n: w.table(n) for n in names})
+    last = w.export_lines.agg(F.to_date(F.max("exported_at"))).first()[0]
+    if last is not None:
+        N.load_deliveries(store, w.export_lines, F.date_sub(F.lit(last), 1))
+    return N.load_deliveries(store, w.export_lines)
+
+
 # ------------------------------------------------------------------ classification
 
 def classification_candidates(spark, path):
