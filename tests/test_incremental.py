@@ -5,37 +5,42 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import compare
+from tillroll.operators import buyer_days as D
 from tillroll.operators import customers as C
+from tillroll.sources import keyed
 from tillroll.sources.warehouse import Warehouse
 
 AS_OF = "2025-01-01"
 
 
-def test_refresh_equals_rebuild(spark, data_dir):
+def test_refresh_equals_rebuild(spark, data_dir, tmp_path):
+    """Receipts loaded since November are merged into stored days."""
     w = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
     r, lines, p = w.receipts, w.receipt_lines, w.products
-    since = "2024-11-01"
-    previous = C.customer_metrics(r.filter(F.col("loaded_at") < F.lit(since).cast("timestamp_ntz")), lines, p, AS_OF)
-    refreshed = C.refresh_customer_metrics(previous, r, lines, p, since, AS_OF).drop("calculated_at")
-    full = C.customer_metrics(r, lines, p, AS_OF).drop("calculated_at")
-    assert compare(refreshed.toPandas(), full.select(*refreshed.columns).toPandas()) == []
+    late = F.col("loaded_at") >= F.lit("2024-11-01").cast("timestamp_ntz")
+    keyed.write_keyed(D.buyer_days(r.where(~late), lines), f"{tmp_path}/days", D.KEY, 4)
+    stored = keyed.read_keyed(spark, f"{tmp_path}/days", D.KEY, 4)
+    days = D.refresh(stored, r.where(late), r.where(~late), r, lines)
+    for as_of in (AS_OF, "2025-03-15"):
+        refreshed = D.customer_metrics(days, p, as_of).drop("calculated_at")
+        full = C.customer_metrics(r, lines, p, as_of).drop("calculated_at")
+        assert compare(refreshed.toPandas(), full.select(*refreshed.columns).toPandas()) == []
+    assert D.refresh(stored, r.limit(0), r, r, lines) is stored
 
 
 def test_refresh_after_receipts_changed_hands(spark, data_dir):
-    """One receipt moves to another buyer, and another buyer loses all receipts."""
+    """One receipt moves to another buyer, another buyer loses all receipts, and one more receipt gets a line."""
     w = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
     r, lines, p = w.receipts, w.receipt_lines, w.products
-    previous = C.customer_metrics(r, lines, p, AS_OF)
-    orders = previous.select("tenant_id", "customer_id", "total_orders").orderBy("tenant_id", "customer_id")
-    giver = orders.where("total_orders > 2").first()
-    taker, leaver = orders.where((F.col("tenant_id") == giver.tenant_id) & (F.col("customer_id") != giver.customer_id)).head(2)
-    moved = r.where(F.col("customer_id") == giver.customer_id).agg(F.min("id")).first()[0]
-    later = F.lit("2025-02-01").cast("timestamp_ntz")
-    changed = (r.where(F.col("customer_id").isNull() | (F.col("customer_id") != leaver.customer_id))
-               .withColumn("customer_id", F.when(F.col("id") == moved, taker.customer_id).otherwise(F.col("customer_id")))
-               .withColumn("loaded_at", F.when(F.col("id") == moved, later).otherwise(F.col("loaded_at"))))
-    refreshed = C.refresh_customer_metrics(previous, changed, lines, p, "2025-02-01", AS_OF).drop("calculated_at")
-    full = C.customer_metrics(changed, lines, p, AS_OF).drop("calculated_at")
+    orders = r.where("customer_id IS NOT NULL").groupBy("tenant_id", "customer_id").agg(F.count("*").alias("n"), F.min("id").alias("id")).orderBy("tenant_id", "customer_id")
+    giver = orders.where("n > 2").first()
+    taker, leaver, other = orders.where((F.col("tenant_id") == giver.tenant_id) & (F.col("customer_id") != giver.customer_id)).head(3)
+    gone = F.coalesce(F.col("customer_id") == leaver.customer_id, F.lit(False))
+    after = r.where(~gone).withColumn("customer_id", F.when(F.col("id") == giver.id, taker.customer_id).otherwise(F.col("customer_id")))
+    more = lines.unionByName(lines.where("product_id IS NOT NULL AND quantity > 0").limit(1).withColumn("tenant_id", F.lit(giver.tenant_id)).withColumn("transaction_id", F.lit(other.id)))
+    changed = r.where(gone | F.col("id").isin(giver.id, other.id))
+    refreshed = D.customer_metrics(D.refresh(D.buyer_days(r, lines), changed, r, after, more), p, AS_OF).drop("calculated_at")
+    full = C.customer_metrics(after, more, p, AS_OF).drop("calculated_at")
     assert compare(refreshed.toPandas(), full.select(*refreshed.columns).toPandas()) == []
     assert refreshed.where(F.col("customer_id") == leaver.customer_id).isEmpty()
 

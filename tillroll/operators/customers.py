@@ -94,7 +94,10 @@ def _buyer_stats(orders: DataFrame, as_of) -> DataFrame:
     buyer's purchase days, so its partitions are bounded by the calendar. The
     standard deviation of checks comes from exact decimal sums of squares.
     """
-    day = _buyer_days(orders, as_of)
+    return stats_of_days(_buyer_days(orders, as_of))
+
+
+def stats_of_days(day: DataFrame) -> DataFrame:
     w = Window.partitionBy(*KEY).orderBy("day")
     day = day.withColumn("prev_last", F.lag("day_last").over(w))
     cross = F.when(F.col("prev_last").isNotNull(), days_between(F.col("prev_last"), F.col("day_first")))
@@ -141,8 +144,11 @@ def _buyer_stats(orders: DataFrame, as_of) -> DataFrame:
 
 def _core(orders: DataFrame, as_of) -> DataFrame:
     """Unrounded basic, RFM, cadence, lifecycle, value, churn and trend metrics."""
+    return core_of_stats(_buyer_stats(orders, as_of), as_of)
+
+
+def core_of_stats(s: DataFrame, as_of) -> DataFrame:
     t = as_of_literal(as_of)
-    s = _buyer_stats(orders, as_of)
     n = F.col("n")
     rev = F.col("revenue")
     recency = days_between(F.col("last_ts"), t)
@@ -402,6 +408,11 @@ def _preference_parts(receipts, lines, products) -> tuple[DataFrame, DataFrame]:
     units = (lines.join(r, (lines.tenant_id == r.tenant_id) & (lines.transaction_id == r.rid))
              .groupBy(lines.tenant_id, "customer_id", "product_id")
              .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("units")))
+    return favourites(units, products)
+
+
+def favourites(units: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As ``_preference_parts``, from the units of each buyer and product."""
     p = products.select("tenant_id", F.col("id").alias("product_id"), "name", "category")
     up = units.join(p, ["tenant_id", "product_id"])
     sku = up.groupBy(*KEY).agg(
@@ -462,6 +473,11 @@ def customer_metrics(receipts, lines, products, as_of=DEFAULT_AS_OF, calculated_
     core = _core_from(receipts, lines, as_of)
     if materialize:
         core = _materialize(core)
+    return metric_table(core, _preference_parts(receipts, lines, products), as_of, calculated_at, approx_quantiles)
+
+
+def metric_table(core: DataFrame, preferences: tuple[DataFrame, DataFrame], as_of, calculated_at=None, approx_quantiles=False) -> DataFrame:
+    """All metrics from the unrounded ones and the favourites of each buyer."""
     core = _abc_cols(core, approx_quantiles)
     rfm = _rfm_cols()
     wide = core.select(
@@ -470,7 +486,7 @@ def customer_metrics(receipts, lines, products, as_of=DEFAULT_AS_OF, calculated_
         "abc_segment", "xyz_segment", "abc_xyz_segment", "profit_contribution",
         "cumulative_percentile")
     wide = wide.withColumn("rfm_segment", rfm_segment(F.col("rfm_score")))
-    out = _with_preferences(wide, *_preference_parts(receipts, lines, products))
+    out = _with_preferences(wide, *preferences)
     stamp = (F.current_timestamp().cast("timestamp_ntz") if calculated_at is None
              else as_of_literal(calculated_at))
     return out.select(*KEY, *METRIC_COLUMNS, stamp.alias("calculated_at"))
@@ -572,43 +588,3 @@ def monthly_lifecycle_snapshots(receipts: DataFrame, first: str = "2021-02-01",
              .otherwise(F.lit(L.STAGE_ACTIVE)))
     return (snaps.groupBy("tenant_id", "as_of", stage.alias("lifecycle_stage"))
             .agg(F.count(F.lit(1)).alias("buyers"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
-
-
-_TENANT_LEVEL = ["abc_segment", "abc_xyz_segment", "profit_contribution", "cumulative_percentile"]
-
-
-def tenant_level_columns(metrics: DataFrame, approx_quantiles: bool = False) -> DataFrame:
-    """Recompute the columns that depend on the whole tenant (revenue quantiles and
-    share) from stored total_revenue, which is exact to the cent, and xyz_segment."""
-    base = metrics.drop(*_TENANT_LEVEL).withColumn("revenue", F.col("total_revenue"))
-    rev = F.col("revenue").cast("double")
-    c = base.join(F.broadcast(_tenant_revenue_stats(base, approx_quantiles)), "tenant_id")
-    abc = F.when(rev >= F.col("q")[1], F.lit("A")).when(rev >= F.col("q")[0], F.lit("B")).otherwise(F.lit("C"))
-    share = F.when(F.col("tenant_revenue") > 0, rev / F.col("tenant_revenue").cast("double")).otherwise(F.lit(0.0))
-    out = c.select("*", abc.alias("abc_segment"), F.concat(abc, F.col("xyz_segment")).alias("abc_xyz_segment"),
-                   round_half(share, 4).alias("profit_contribution"),
-                   round_half(share * 100, 2).alias("cumulative_percentile"))
-    return out.select(*metrics.columns)
-
-
-def refresh_customer_metrics(previous: DataFrame, receipts: DataFrame, lines: DataFrame, products: DataFrame,
-                             since, as_of=DEFAULT_AS_OF, calculated_at=None) -> DataFrame:
-    """Upsert the metric rows of buyers whose receipts changed since ``since``.
-
-    Touched are the buyers of receipts loaded since then, and all whose number of receipts differs from
-    the one in ``previous``: a receipt that moved to another buyer, or went away, leaves its old buyer
-    with fewer. Only their receipts and the lines of those are aggregated; a buyer left without receipts is
-    dropped, other rows are kept. The tenant-level columns are then recomputed for every buyer from
-    stored exact revenue. With the same ``as_of`` the result equals a full rebuild (apart from calculated_at).
-    """
-    now = (receipts.filter(F.col("customer_id").isNotNull()).groupBy(*KEY)
-           .agg(F.count(F.lit(1)).alias("_orders"), F.max("loaded_at").alias("_loaded")))
-    loaded = F.coalesce(F.col("_loaded") >= as_of_literal(since), F.lit(False))
-    touched = _materialize(previous.select(*KEY, "total_orders").join(now, KEY, "full")
-                           .filter(loaded | ~F.col("total_orders").eqNullSafe(F.col("_orders"))).select(*KEY))
-    mine = _materialize(receipts.join(touched, KEY, "left_semi"))
-    own_lines = lines.join(mine.select("tenant_id", F.col("id").alias("transaction_id")), ["tenant_id", "transaction_id"], "left_semi")
-    fresh = customer_metrics(mine, own_lines, products, as_of, calculated_at)
-    kept = previous.join(touched, KEY, "left_anti")
-    merged = _materialize(kept.unionByName(fresh.select(*previous.columns)))
-    return tenant_level_columns(merged)

@@ -70,7 +70,7 @@ def customer_preferences(spark, path) -> DataFrame:
 
 def customer_metrics(spark, path) -> DataFrame:
     w = _w(spark, path)
-    return C.customer_metrics(w.receipts, w.receipt_lines, w.products, AS_OF)
+    return saved(C.customer_metrics(w.receipts, w.receipt_lines, w.products, AS_OF), "customer-metrics")
 
 
 def rfm_segment_summary(spark, path) -> DataFrame:
@@ -519,16 +519,28 @@ def monthly_lifecycle_snapshots(spark, path):
 REFRESH_SINCE = "2024-12-01"
 
 
-def refresh_customer_metrics(spark, path, since: str = REFRESH_SINCE):
-    """The metric table as of a rebuild over receipts loaded before ``since``,
-    refreshed with the receipts loaded since then."""
+def refresh_customer_metrics(spark, path, since: str = REFRESH_SINCE, folder: str | None = None):
+    """The metric table after a load: stored days of all buyers, refreshed with the receipts loaded since ``since``.
+
+    Both versions of the days are written to ``folder``, the later one as ``buyer_days_next``.
+    """
     from pyspark.sql import functions as F
+
+    from tillroll.operators import buyer_days as D
+    from tillroll.sources import keyed
     w = _w(spark, path)
-    receipts, lines, products = w.receipts, w.receipt_lines, w.products
-    earlier = receipts.filter(F.col("loaded_at") < F.lit(since).cast("timestamp_ntz"))
-    from tillroll.session import materialize
-    previous = materialize(C.customer_metrics(earlier, lines, products, AS_OF))
-    return C.refresh_customer_metrics(previous, receipts, lines, products, since, AS_OF)
+    receipts, lines, folder = w.receipts, w.receipt_lines, folder or new_shared_folder(spark, "buyer-days")
+    late = F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")
+    before = receipts.where(~late | F.col("loaded_at").isNull())
+    buckets = keyed.buckets_for(receipts.count())
+
+    def stored(days: DataFrame, name: str) -> DataFrame:
+        keyed.write_keyed(days, f"{folder}/{name}", D.KEY, buckets)
+        return keyed.read_keyed(spark, f"{folder}/{name}", D.KEY, buckets)
+
+    days = stored(D.buyer_days(before, lines), "buyer_days")
+    days = stored(D.refresh(days, receipts.where(late), before, receipts, lines), "buyer_days_next")
+    return D.customer_metrics(days, w.products, AS_OF)
 
 
 def product_report_snapshot(spark, path):
