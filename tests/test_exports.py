@@ -141,7 +141,7 @@ def test_replace_tenant_tables(spark):
     }
     current = {"receipts": receipts, **{k: spark.createDataFrame([], v) for k, v in empty.items()}}
     current["customer_metrics"] = spark.createDataFrame([("t-shop", c, 3), ("t-other", c, 1)], empty["customer_metrics"])
-    out = I.replace_tenant_tables(el, tenants, current, "shop", 7)
+    out = I.replace_tenant_tables(current, I.tenant_facts(el, tenants, "shop", 7), "t-shop")
     assert sorted((r.tenant_id, r.id) for r in out["receipts"].collect()) == [("t-other", "kept"), ("t-shop", u)]
     assert out["receipt_lines"].count() == 1 and out["customer_identifiers"].count() == 1
     assert [float(r.balance) for r in out["bonus_balances"].collect()] == [5.5]

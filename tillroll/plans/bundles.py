@@ -1,4 +1,4 @@
-"""Report bundles, the product report snapshot, and the nightly refresh.
+"""Report bundles and the product report snapshot.
 
 A bundle computes a named group of reports over one shared base. The line-level
 base (lines reduced to receipt × product and joined to receipts and products)
@@ -7,10 +7,9 @@ is persisted once and reused by every product report of the bundle.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import as_of_literal
@@ -127,69 +126,3 @@ def product_report_snapshot(receipts, lines, products, previous: DataFrame | Non
         return docs
     stale = previous.join(docs.select("tenant_id", "metric_name"), ["tenant_id", "metric_name"], "left_anti")
     return stale.select(*docs.columns).unionByName(docs)
-
-
-def write_table(df: DataFrame, path: str) -> str:
-    """Write a table into a fresh folder (never overwriting) and return its path."""
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def nightly_refresh(spark: SparkSession, warehouse: str, out_root: str, as_of="2025-01-01", model=None,
-                    previous: str | None = None) -> DataFrame:
-    """Import deliveries, classify new products, rebuild metrics, dashboards and bundles.
-
-    Every output table is written under a new run folder in ``out_root``; nothing
-    is overwritten, so a rerun or a restart after a failure produces the same
-    tables in a new folder. ``previous`` names the run folder of the night before: this
-    run carries on from its tables and applies only deliveries that it has not. Returns a
-    per-tenant summary of the run.
-    """
-    from tillroll.operators import classify as K
-    from tillroll.plans import loading as L
-    from tillroll.sources.warehouse import Warehouse
-
-    w = Warehouse(spark, warehouse)
-    run = f"{out_root.rstrip('/')}/run-{uuid.uuid4().hex}"
-    tenants = w.tenants
-
-    # 1. Import the deliveries that no earlier run has applied.
-    loaded = ["tenants", "customer_groups", "employees", "stores", "discounts", "products", "customers", "receipts",
-              "receipt_lines", "import_logs"]
-    if previous:
-        loaded += ["managers", "customer_identifiers", "bonus_movements", "bonus_balances", L.APPLIED]
-    before = Warehouse(spark, previous) if previous else w
-    current = {name: before.table(name) for name in loaded}
-    if previous:
-        current["products"] = spark.read.parquet(f"{previous}/products_classified")
-    L.load_exports(spark, w.export_lines, current, run)
-
-    # 2. Classify products that still lack a category.
-    products = spark.read.parquet(f"{run}/products.parquet")
-    updated, _ = K.classify_products(products, model or K.KeywordModel())
-    write_table(updated, f"{run}/products_classified")
-
-    # 3. Customer metrics and dashboards from the refreshed tables.
-    receipts = spark.read.parquet(f"{run}/receipts.parquet")
-    lines = spark.read.parquet(f"{run}/receipt_lines.parquet")
-    products = spark.read.parquet(f"{run}/products_classified")
-    customers = spark.read.parquet(f"{run}/customers.parquet")
-    write_table(C.customer_metrics(receipts, lines, products, as_of), f"{run}/customer_metrics")
-    metrics = spark.read.parquet(f"{run}/customer_metrics")
-    write_table(S.dashboard_kpis(customers, metrics), f"{run}/dashboard_kpis")
-    write_table(S.segment_breakdown(customers, metrics), f"{run}/segment_breakdown")
-
-    # 4. Report bundles as documents.
-    bundles = report_bundles(receipts, lines, products, as_of)
-    for name, reports in bundles.items():
-        write_table(report_documents(reports), f"{run}/bundle_{name}")
-
-    summary = (metrics.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("buyers"))
-               .join(spark.read.parquet(f"{run}/import_report.parquet").join(
-                   F.broadcast(tenants.select(F.col("code").alias("tenant_code"), F.col("id").alias("tenant_id"))),
-                   "tenant_code").groupBy("tenant_id").agg(F.sum("records_count").alias("imported_rows"),
-                                                           F.sum("rejected_count").alias("rejected_rows")),
-                     "tenant_id", "full")
-               .join(updated.groupBy("tenant_id").agg(F.count("category").alias("classified_products")),
-                     "tenant_id", "full"))
-    return summary.withColumn("run_folder", F.lit(run))

@@ -325,7 +325,12 @@ def merge_dimension_exports(spark, path):
 def merge_customer_exports(spark, path):
     from tillroll.operators import ingest as I
     w = _w(spark, path)
-    return saved(I.merge_customer_exports(w.export_lines, w.tenants, w.customers), "customers")
+    from pyspark.sql import functions as F
+
+    from tillroll.plans import loading as L
+    repeated = I.import_report(w.export_lines.where(F.col("file_name") == "Клиенты.txt"), w.tenants).where("status = 'success'")
+    return L.write_tables({"repeated_keys": repeated.select("tenant_code", "batch_id", "file_name", "duplicate_keys"),
+                           "customers": I.merge_customer_exports(w.export_lines, w.tenants, w.customers)}, new_shared_folder(spark, "customers"))["customers"]
 
 
 def merge_receipt_exports(spark, path):
@@ -360,7 +365,8 @@ def bonus_balances_from_exports(spark, path):
 
 def replace_tenant_facts(spark, path, tenant_code: str | None = None, batch_id: int | None = None):
     """Reload one tenant from one delivery; by default the latest delivery of the
-    tenant whose code sorts first. Writes all fact tables of the reload and returns the receipts."""
+    tenant whose code sorts first. Writes the tenant's new facts and the metrics of the
+    others, and returns the receipts."""
     from pyspark.sql import functions as F
 
     from tillroll.operators import ingest as I
@@ -371,9 +377,13 @@ def replace_tenant_facts(spark, path, tenant_code: str | None = None, batch_id:
         row = (el.groupBy("tenant_code", "batch_id").agg(F.max("exported_at").alias("t"))
                .orderBy("tenant_code", F.col("t").desc(), F.col("batch_id").desc()).first())
         tenant_code, batch_id = row["tenant_code"], row["batch_id"]
-    current = L.first_tables(spark) | {"receipts": w.receipts, "receipt_lines": w.receipt_lines}
-    tables = I.replace_tenant_tables(el, w.tenants, current, tenant_code, batch_id)
-    return L.write_tables(tables, new_shared_folder(spark, "tenant-reload"))["receipts"]
+    row = w.tenants.where(F.col("code") == F.lit(tenant_code)).first()
+    current = L.first_tables(spark) | {"receipts": w.receipts, "receipt_lines": w.receipt_lines, "customer_metrics": customer_metrics(spark, path)}
+    folder = new_shared_folder(spark, "tenant-reload")
+    facts = L.write_tables(I.tenant_facts(el, w.tenants, tenant_code, batch_id), folder)
+    tables = I.replace_tenant_tables(current, facts, row and row["id"])
+    L.write_tables({"customer_metrics": tables["customer_metrics"]}, folder)
+    return tables["receipts"]
 
 
 def import_tenant_exports(spark, path, folder: str | None = None):
@@ -386,20 +396,15 @@ def import_tenant_exports(spark, path, folder: str | None = None):
 
 
 def nightly_delivery_loads(spark, path, folder: str | None = None):
-    """Load what the store in ``folder`` has not seen, the last night apart from those before it, and report every delivery.
+    """Load all deliveries that the store in ``folder`` has not seen, and report every delivery.
 
     Called again with the same folder, it carries on from the tables there.
     """
-    from pyspark.sql import functions as F
-
     from tillroll.plans import nightly_loads as N
     w = _w(spark, path)
     names = ("tenants", "customer_groups", "employees", "stores", "discounts", "products", "customers", "receipts",
              "receipt_lines", "import_logs")
     store = N.Store(spark, folder or new_shared_folder(spark, "nightly-loads"), {n: w.table(n) for n in names})
-    last = w.export_lines.agg(F.to_date(F.max("exported_at"))).first()[0]
-    if last is not None:
-        N.load_deliveries(store, w.export_lines, F.date_sub(F.lit(last), 1))
     return N.load_deliveries(store, w.export_lines)
 
 
@@ -436,11 +441,18 @@ def classification_call_summary(spark, path):
     return K.classification_call_summary(_w(spark, path).model_calls)
 
 
-def classify_products(spark, path, model=None):
-    """Classify unclassified products; without a model, the keyword stand-in answers."""
+def classify_products(spark, path, model=None, answers: str | None = None, folder: str | None = None):
+    """Classify unclassified products; without a model, the keyword stand-in answers.
+
+    The model's answers are stored as ``model_answers`` in ``folder``. ``answers`` names that table of an earlier run,
+    whose prompts are not asked again.
+    """
     from tillroll.operators import classify as K
-    updated, _ = K.classify_products(_w(spark, path).products, model or K.KeywordModel())
-    return updated
+    from tillroll.plans import loading as L
+    products = _w(spark, path).products
+    record = K.answer_prompts(K.classification_prompts(products), model or K.KeywordModel(), spark.read.parquet(answers) if answers else None)
+    record = L.write_tables({"model_answers": record}, folder or new_shared_folder(spark, "classification"))["model_answers"]
+    return K.classify_from(products, record)[0]
 
 
 # ------------------------------------------------------------------ stores, employees, reconciliation
@@ -543,10 +555,14 @@ def refresh_customer_metrics(spark, path, since: str = REFRESH_SINCE, folder: st
     return D.customer_metrics(days, w.products, AS_OF)
 
 
-def product_report_snapshot(spark, path):
+def product_report_snapshot(spark, path, previous: str | None = None, folder: str | None = None):
+    """The product reports as documents, stored as ``product_reports`` in ``folder``; ``previous`` names that table of an earlier run,
+    whose documents stay unless they are calculated anew."""
     from tillroll.plans import bundles as B
+    from tillroll.plans import loading as L
     w = _w(spark, path)
-    return B.product_report_snapshot(w.receipts, w.receipt_lines, w.products, as_of=AS_OF)
+    documents = B.product_report_snapshot(w.receipts, w.receipt_lines, w.products, spark.read.parquet(previous) if previous else None, AS_OF)
+    return L.write_tables({"product_reports": documents}, folder or new_shared_folder(spark, "product-reports"))["product_reports"]
 
 
 def report_bundles(spark, path):
@@ -556,10 +572,9 @@ def report_bundles(spark, path):
 
 
 def nightly_refresh(spark, path, out_root: str | None = None):
-    from tillroll.plans import bundles as B
-    from tillroll.session import checkpoint_dir
-    out = out_root or f"{checkpoint_dir(spark).rstrip('/')}/tillroll-nightly"
-    return B.nightly_refresh(spark, path, out, AS_OF)
+    """One night's run in ``out_root``; called again with the same folder, it carries on from the last one."""
+    from tillroll.plans import nightly
+    return nightly.nightly_refresh(spark, path, out_root or new_shared_folder(spark, "nightly"), AS_OF)
 
 
 def fitted_clv_model(spark, path):
