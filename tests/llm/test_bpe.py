@@ -1,5 +1,6 @@
 import hashlib
 import os
+import unicodedata
 
 import numpy as np
 import pytest
@@ -33,3 +34,23 @@ def test_equals_tokenizers_library(spark, data_dir, vocabulary_file):
 
 def test_empty_table(spark, vocabulary_file):
     assert bpe.digests(odd_documents(spark).limit(0), vocabulary_file).count() == 0
+
+
+def test_every_character_as_the_library_cuts_it(vocabulary_file):
+    library, own = Tokenizer.from_file(vocabulary_file), bpe.PairVocabulary(vocabulary_file)
+    characters = [chr(i) for i in range(0x21, 0x110000) if unicodedata.category(chr(i)) not in ("Cs", "Cn", "Co") and not chr(i).isspace()]
+    for at in range(0, len(characters), 20_000):
+        words = [f"a{c}b" for c in characters[at : at + 20_000]]
+        cut = [own.pre_tokens(word) for word in words]
+        ids, sizes = own.encode([part for parts in cut for part in parts])
+        ends = np.cumsum(sizes)[np.cumsum([len(parts) for parts in cut]) - 1]
+        expected = [found.ids for found in library.encode_batch(words, add_special_tokens=False)]
+        assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
+
+
+def test_regular_words_keep_their_own_ids(spark, vocabulary_file):
+    """Two Thue-Morse words, which simple hashes take for equal."""
+    order = [bin(i).count("1") % 2 for i in range(2048)]
+    text = "".join("ab"[x] for x in order) + " " + "".join("ba"[x] for x in order)
+    found = bpe.encode(spark.createDataFrame([(1, text)], "doc_id long, text string"), vocabulary_file).first()
+    assert found.tokens == Tokenizer.from_file(vocabulary_file).encode(text, add_special_tokens=False).ids

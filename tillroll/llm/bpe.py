@@ -16,16 +16,15 @@ import hashlib
 import heapq
 import json
 import re
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from tillroll.llm.text_block import WordCodes, blocks
 
@@ -56,7 +55,10 @@ class PairVocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.split = regex.compile(split["pattern"]["Regex"])
+        # other characters are cut by the library that wrote the file, whose tables say what a letter is
+        self.ascii = re.compile(split["pattern"]["Regex"].replace(r"\p{L}", "a-zA-Z").replace(r"\p{N}", "0-9"))
+        self.normalizer = Tokenizer.from_file(path).normalizer
+        self.split = pre_tokenizers.Split(Regex(split["pattern"]["Regex"]), "removed", invert=True)
         self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         letters = _byte_letters()
         self.inner = np.array([self.ids[c] for c in letters], np.int32)
@@ -76,10 +78,8 @@ class PairVocabulary:
 
     def _split(self, text: str) -> list[str]:
         if text.isascii():
-            return self.split.findall(text.lower())
-        # lower() looks at neighbours for one Greek letter only; the vocabulary's rule goes by character
-        lowered = "".join(map(str.lower, unicodedata.normalize("NFC", text)))
-        return self.split.findall(lowered)
+            return self.ascii.findall(text.lower())
+        return [piece for piece, _ in self.split.pre_tokenize_str(self.normalizer.normalize_str(text))]
 
     def encode(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the pre-tokens, merged together by ascending rank, and how many each has."""

@@ -181,4 +181,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     raise ValueError(f"{name} holds {len(rows)} records instead of {n}")
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return index.repartition("archive").mapInArrow(run, PAGE_FIELDS)
+    # as many tasks as archives: the index alone is too small for Spark to keep them apart
+    return index.repartition(max(1, index.count()), "archive").mapInArrow(run, PAGE_FIELDS)
