@@ -1,8 +1,8 @@
 """Report bundles and the product report snapshot.
 
-A bundle computes a named group of reports over one shared base. The line-level
-base (lines reduced to receipt × product and joined to receipts and products)
-is persisted once and reused by every product report of the bundle.
+A bundle computes a named group of reports over shared bases, each saved once: lines
+reduced to receipt × product and joined to receipts and products serve the product
+reports; receipts summed per buyer and hour serve the time, cohort and most discount reports.
 """
 
 from __future__ import annotations
@@ -18,14 +18,16 @@ from tillroll.operators import dashboard as S
 from tillroll.operators import discounts as D
 from tillroll.operators import periods as T
 from tillroll.operators import products as P
+from tillroll.operators.hourly import hourly_sales
 from tillroll.session import saved
 
 BUNDLES = ("product", "discount", "time", "cohort")
 
 
 def report_bundle(name: str, receipts: DataFrame, lines: DataFrame, products: DataFrame,
-                  as_of="2025-01-01", base: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The reports of one bundle as lazy DataFrames."""
+                  as_of="2025-01-01", base: DataFrame | None = None, hourly: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The reports of one bundle as lazy DataFrames, from saved bases where they are given."""
+    sales = receipts if hourly is None else hourly
     if name == "product":
         b = base if base is not None else P.sales_base(lines, receipts, products)
         return {
@@ -44,41 +46,42 @@ def report_bundle(name: str, receipts: DataFrame, lines: DataFrame, products: Da
         }
     if name == "discount":
         return {
-            "discount_overview": D.discount_overview(receipts),
+            "discount_overview": D.discount_overview(sales),
             "discount_by_category": D.discount_by_category(lines, products),
             "discount_by_rfm_segment": D.discount_by_rfm_segment(receipts, as_of),
-            "discount_brackets": D.discount_brackets(receipts),
-            "discount_trends": D.discount_trends(receipts, as_of),
+            "discount_brackets": D.discount_brackets(sales),
+            "discount_trends": D.discount_trends(sales, as_of),
             "discount_effectiveness": D.discount_effectiveness(receipts, lines),
-            "discount_behavior": D.discount_behavior(receipts),
+            "discount_behavior": D.discount_behavior(sales),
             "discount_by_product": D.discount_by_product(lines, products),
-            "discount_margin_impact": D.discount_margin_impact(receipts),
+            "discount_margin_impact": D.discount_margin_impact(sales),
             "discount_cannibalization": D.discount_cannibalization(receipts),
         }
     if name == "time":
         return {
-            "sales_by_weekday": T.sales_by_weekday(receipts),
-            "sales_by_hour": T.sales_by_hour(receipts),
-            "monthly_trends": T.monthly_trends(receipts, as_of),
-            "weekly_trends": T.weekly_trends(receipts, as_of),
-            "seasonality": T.seasonality(receipts),
-            "seasonality_summary": T.seasonality_summary(receipts),
-            "year_over_year": T.year_over_year(receipts),
-            "peak_days": T.peak_days(receipts, as_of),
-            "peak_hours": T.peak_hours(receipts),
+            "sales_by_weekday": T.sales_by_weekday(sales),
+            "sales_by_hour": T.sales_by_hour(sales),
+            "monthly_trends": T.monthly_trends(sales, as_of),
+            "weekly_trends": T.weekly_trends(sales, as_of),
+            "seasonality": T.seasonality(sales),
+            "seasonality_summary": T.seasonality_summary(sales),
+            "year_over_year": T.year_over_year(sales),
+            "peak_days": T.peak_days(sales, as_of),
+            "peak_hours": T.peak_hours(sales),
         }
     if name == "cohort":
         return {
-            "cohort_retention": T.cohort_retention(receipts, as_of),
-            "cohort_revenue": T.cohort_revenue(receipts, as_of),
+            "cohort_retention": T.cohort_retention(sales, as_of),
+            "cohort_revenue": T.cohort_revenue(sales, as_of),
         }
     raise ValueError(f"unknown bundle {name!r}; expected one of {BUNDLES}")
 
 
 def report_bundles(receipts, lines, products, as_of="2025-01-01", names=BUNDLES) -> dict[str, dict[str, DataFrame]]:
-    """Several bundles over one saved line-level base."""
-    base = saved(P.sales_base(lines, receipts, products), "sales-base")
-    return {n: report_bundle(n, receipts, lines, products, as_of, base) for n in names}
+    """Several bundles over the same saved bases. ``as_of`` is a date or a full hour."""
+    base = saved(P.sales_base(lines, receipts, products), "sales-base") if "product" in names else None
+    hourly = saved(hourly_sales(receipts), "hourly-sales") if set(names) - {"product"} else None
+    return {n: report_bundle(n, receipts, lines, products, as_of, base, hourly) for n in names}
 
 
 def bundle_row_counts(bundles: dict[str, dict[str, DataFrame]]) -> DataFrame:
