@@ -2,12 +2,14 @@
 
 Texts are normalised to lower-case words of ASCII letters, digits and all other non-ASCII
 characters. The automaton holds every window of ``window`` consecutive words of every test item (an
-item of fewer words is one window), and each document is scanned once. Hits are mapped back from the
-normalised text to word numbers, and from there to places in the original text.
+item of fewer words is one window), and each document is scanned once. Its symbols are numbers of words, not
+letters, so it takes about 60 bytes of memory for each byte of the benchmark. Hits are ranges of words, and are mapped
+from there to places in the original text.
 
 The benchmark is written to the shared checkpoint folder, in parts of about ``max_benchmark_bytes`` by
 a hash of the item. Each task scans its documents with the automaton of one part after the other and
-puts the results together, so that no process holds more than one part at a time.
+puts the results together, so that no process holds more than one part at a time. With several parts a
+task takes more documents at a time, as the parts are loaded anew for each lot.
 
 Null and empty texts have no words; items without words match nothing. Rows with the same item id
 count as one item. Items without an id count for the words that are hit, but not among the items found.
@@ -17,22 +19,24 @@ Documents are judged row by row.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import open_folder
 from tillroll.llm.text_block import blocks
 from tillroll.session import new_shared_folder
 
-SCAN_BYTES = 8 << 20
+#: Bytes of text that are scanned at a time with a single part, and with several.
+SCAN_BYTES, SCAN_BYTES_PARTS = 8 << 20, 64 << 20
+PART_BYTES = 16 << 20
 
 #: Bytes as words see them: A-Z in lower case, and a space for all other ASCII but letters and digits.
 _NORMAL = bytes(
@@ -46,51 +50,47 @@ FOUND = pa.schema([
 ])
 
 
-def _joined(text: bytes | None) -> tuple[list[bytes], str]:
-    """Words, and the text that is scanned: every word between spaces, one character a byte."""
-    words = [w for w in (text or b"").translate(_NORMAL).split(b" ") if w]
-    return words, b" ".join([b"", *words, b""]).decode("latin-1")
+def _words(text: bytes | None) -> list[bytes]:
+    return [w for w in (text or b"").translate(_NORMAL).split(b" ") if w]
 
 
 class Passages:
     """The automaton over all windows of the test items."""
 
     def __init__(self, items: Iterable[tuple[str | None, bytes | None]], window: int):
-        patterns: dict[str, set[str]] = defaultdict(set)
-        lengths: dict[str, int] = {}
+        self.numbers: dict[bytes, int] = {}  # from 1; 0 stands for words that no item has
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        self.lengths: list[int] = []
+        self.items: list[frozenset[str]] = []
         for item, text in items:
-            words, _ = _joined(text)
-            for i in range(max(1, len(words) - window + 1) if words else 0):
-                part = words[i : i + window]
-                key = b" ".join([b"", *part, b""]).decode("latin-1")
-                patterns[key].update([] if item is None else [item])
-                lengths[key] = len(part)
-        self.automaton = ahocorasick.Automaton()
-        for key, found in patterns.items():
-            self.automaton.add_word(key, (lengths[key], frozenset(found)))
-        if patterns:
+            symbols = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in _words(text)]
+            own = frozenset() if item is None else frozenset([item])
+            for i in range(max(1, len(symbols) - window + 1) if symbols else 0):
+                key = tuple(symbols[i : i + window])
+                known = self.automaton.get(key, None)
+                if known is None:
+                    self.automaton.add_word(key, len(self.lengths))
+                    self.lengths.append(len(key))
+                    self.items.append(own)
+                elif not own <= self.items[known]:
+                    self.items[known] |= own
+        if self.lengths:
             self.automaton.make_automaton()
-        self.empty = not patterns
 
     def find(self, text: bytes | None) -> tuple[int, list[tuple[int, int]], set[str]]:
         """Number of words; word ranges that are hit, merged; the items they come from."""
-        words, scanned = _joined(text)
-        if self.empty or not words:
+        words = _words(text)
+        if not self.lengths or not words:
             return len(words), [], set()
-        hits, items = [], set()
-        for end, (length, found) in self.automaton.iter(scanned):
-            hits.append((end, length))
-            items |= found
-        if not hits:
-            return len(words), [], items
-        spaces = np.cumsum([1 + len(w) for w in words])  # where the space after each word stands
-        ranges: list[list[int]] = []
-        for last, length in sorted((int(np.searchsorted(spaces, end)) + 1, length) for end, length in hits):
-            first = last - length
+        ranges: list[tuple[int, int]] = []
+        items: set[str] = set()
+        for end, found in self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0)))):
+            first = end + 1 - self.lengths[found]
             while ranges and first <= ranges[-1][1]:
                 first = min(first, ranges.pop()[0])
-            ranges.append([first, last])
-        return len(words), [(a, b) for a, b in ranges], items
+            ranges.append((first, end + 1))
+            items |= self.items[found]
+        return len(words), ranges, items
 
 
 def original_ranges(text: bytes, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -103,7 +103,7 @@ def original_ranges(text: bytes, ranges: list[tuple[int, int]]) -> list[tuple[in
 
 @lru_cache(maxsize=1)
 def _passages(part: str, window: int) -> Passages:
-    store, path = pafs.FileSystem.from_uri(part)
+    store, path = open_folder(part)
     items = pq.read_table(path, filesystem=store)
     return Passages(zip(items["item_id"].to_pylist(), items["text"].to_pylist(), strict=True), window)
 
@@ -144,15 +144,16 @@ def _scan(texts: list[bytes | None], parts: list[str], window: int) -> list[tupl
     return [_merged(own) for own in found]
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_benchmark_bytes: int = 64 << 20) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_benchmark_bytes: int = PART_BYTES) -> DataFrame:
     """Per document: its words, how many lie in test passages, which items, and where in the text.
 
     ``hits`` lists the byte ranges of the original text that belong to test passages.
     """
     parts = save_parts(benchmark, max_benchmark_bytes)
+    size = SCAN_BYTES if len(parts) == 1 else SCAN_BYTES_PARTS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text", SCAN_BYTES):
+        for batch in blocks(batches, "text", size):
             rows = []
             texts = batch.column("text").cast(pa.large_binary()).to_pylist()
             for text, (n, ranges, items) in zip(texts, _scan(texts, parts, window), strict=True):
@@ -170,12 +171,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_b
                              "hits array<struct<start: long, end: long>>"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_benchmark_bytes: int = 64 << 20) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_benchmark_bytes: int = PART_BYTES) -> DataFrame:
     """The documents that hold no test passage, with all their columns."""
     parts = save_parts(benchmark, max_benchmark_bytes)
+    size = SCAN_BYTES if len(parts) == 1 else SCAN_BYTES_PARTS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text", SCAN_BYTES):
+        for batch in blocks(batches, "text", size):
             texts = batch.column("text").cast(pa.large_binary()).to_pylist()
             yield batch.filter(pa.array([not ranges for _, ranges, _ in _scan(texts, parts, window)]))
 

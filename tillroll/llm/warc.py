@@ -23,11 +23,11 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import open_folder
 from tillroll.llm.text_block import blocks
 
 #: Uncompressed bytes of records in one archive, and of those that its dictionary is built from.
@@ -138,7 +138,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
               .select("page_id", "url", "payload", F.when(F.col("page_id") != F.col("kept"), F.col("kept")).alias("refers_to")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = pafs.FileSystem.from_uri(folder)
+        store, root = open_folder(folder)
         records: list[bytes] = []
 
         def close() -> pa.RecordBatch:
@@ -160,7 +160,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
         if records:
             yield close()
 
-    store, root = pafs.FileSystem.from_uri(folder)
+    store, root = open_folder(folder)
     store.create_dir(root, recursive=True)
     marked.mapInArrow(run, "archive string, n_records long").write.parquet(f"{folder}/index")
 
@@ -170,7 +170,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     index = spark.read.schema("archive string, n_records long").parquet(f"{folder}/index")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = pafs.FileSystem.from_uri(folder)
+        store, root = open_folder(folder)
         schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                             ("record_type", pa.string()), ("refers_to", pa.int64())])
         for batch in batches:
