@@ -1,4 +1,5 @@
 import os
+import random
 
 from tests.llm.brute_force import ODD_TEXTS, odd_documents, words
 from tillroll.llm import token_counts
@@ -24,3 +25,15 @@ def test_equals_plain_version(spark, data_dir):
     found = {r.doc_id: (r.n_words, r.n_tokens) for r in token_counts.count_tokens(odd_documents(spark, texts), path).collect()}
     assert found == {i: (len(words(t)), sum(known[w] for w in words(t))) for i, t in enumerate(texts)}
     assert token_counts.count_tokens(odd_documents(spark).limit(0), path).count() == 0
+
+
+def test_long_words():
+    """Made-up words that share long beginnings, and one of a megabyte, which takes seconds."""
+    pieces, numbers = token_counts.piece_costs(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    trie = token_counts.PieceTrie(pieces, numbers)
+    costs = {p.encode(): int(c) for p, c in zip(pieces, numbers, strict=True)}
+    rng = random.Random(8)
+    long = "".join(rng.choices([*pieces[:5000], "語", "🙂", "\x01"], k=4000))
+    texts = [long[:n] for n in (100, 300, 500, 511, 512, 513, 600, 9000)] + [long[:700] + "x", "語" * 700, "a" * 512, "a" * 513]
+    assert trie.count(texts).tolist() == [plain_count(t, costs, 2 * int(numbers.max())) for t in texts]
+    assert trie.count(["語" * 350_000])[0] in (350_000, 3 * 350_000)

@@ -3,7 +3,8 @@
 A text's tokens are the cheapest cut of each of its words into vocabulary pieces. Costs are fixed
 whole numbers, so sums are exact; of equally cheap cuts the one with fewest tokens counts. Distinct words are put in
 a trie, and the cheapest cost of every prefix is worked out once, however many words share it; where a
-word ends, its count is stored. Bytes that no piece covers count as one token each.
+word ends, its count is stored. Words rarely share more than their first few hundred bytes, so longer ones carry on
+alone from the costs that the trie has there. Bytes that no piece covers count as one token each.
 
 The vocabulary is a sentencepiece file. It lists pieces by frequency but without usable
 probabilities, so a piece costs the logarithm of its place in the list (Zipf's law). Words are what
@@ -23,10 +24,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.text_block import TextBlock, WordCodes, blocks
+from tillroll.llm.text_block import RangeHashes, TextBlock, WordCodes, blocks
 
 COUNTED_BYTES = 8 << 20
 TRIE_WORDS = 1 << 15
+#: Bytes of a word that the trie holds, and how many of the rest are looked up at a time.
+TRIE_DEPTH, STRETCH = 512, 1 << 13
 WORD_MARK = "▁"
 
 # a cost and a number of tokens in one number: the least sum is the cheapest cut, with fewest tokens
@@ -72,7 +75,8 @@ class PieceTrie:
         best = np.full((depth_kept, len(words)), _UNREACHED)
         best[0] = 0
         counts, open_words = np.zeros(len(words), np.int64), np.arange(len(words))
-        for depth in range(1, int(sizes.max(initial=0)) + 1):
+        deepest = max(TRIE_DEPTH, depth_kept)
+        for depth in range(1, min(int(sizes.max(initial=0)), deepest) + 1):
             open_words = open_words[sizes[open_words] >= depth]
             at = starts[open_words]
             prefix = sums.of(at, at + depth)
@@ -87,8 +91,29 @@ class PieceTrie:
             best[depth % depth_kept, open_words] = reached[np.cumsum(new) - 1]
             ended = open_words[sizes[open_words] == depth]
             counts[ended] = best[depth % depth_kept, ended] & ((1 << _COUNT_BITS) - 1)
+        for word in np.flatnonzero(sizes > deepest):
+            before = [int(best[depth % depth_kept, word]) for depth in range(deepest - depth_kept + 1, deepest + 1)]
+            counts[word] = self._carry_on(sums, int(starts[word]) + deepest, int(block.bounds[word + 1]), before)
         return counts
 
+    def _carry_on(self, sums: RangeHashes, at: int, end: int, best: list[int]) -> int:
+        """The count of a word that ends at ``end``, given the least costs of its prefixes up to ``at``."""
+        kept = len(best)
+        for begin in range(at, end, STRETCH):
+            ends = np.arange(begin, min(end, begin + STRETCH)) + 1
+            steps = self._steps(sums.of(ends - self.lengths[:, None], ends)).T
+            place, piece = np.nonzero(steps < _UNREACHED)
+            lengths, costs = self.lengths[piece].tolist(), steps[place, piece].tolist()
+            first = 0
+            for last in np.cumsum(np.bincount(place, minlength=len(ends))).tolist():
+                least = best[-1] + self.stray
+                for i in range(first, last):
+                    least = min(least, best[-lengths[i]] + costs[i])
+                best.append(least)
+                first = last
+            best = best[-kept:]
+        return best[-1] & ((1 << _COUNT_BITS) - 1)
+
     def count(self, words: list[str]) -> np.ndarray:
         """The number of pieces of each word."""
         order = sorted(range(len(words)), key=words.__getitem__)
