@@ -38,6 +38,15 @@ def test_recovers_parameters():
     assert abs(fit.a / (fit.a + fit.b) - 0.8 / 3.3) < 0.08  # mean dropout probability
 
 
+def test_spend_of_few_very_large_buyers_stays_finite():
+    """Made-up mean receipts with so heavy a tail that the best q by itself lies below 1."""
+    rng = np.random.default_rng(5)
+    m = np.exp(rng.normal(3, 4, 400))
+    fit = LM._fit_spend(pd.DataFrame({"tenant_id": "x", "x": rng.integers(1, 30, 400), "m": m, "n": 1})).iloc[0]
+    assert fit.q >= LM.LEAST_Q
+    assert 0 < fit.p * fit.gamma / (fit.q - 1) < 10 * m.mean()
+
+
 def test_predictions_well_formed(spark, data_dir):
     r = Warehouse(spark, os.path.join(data_dir, "sf0.01")).receipts
     out = LM.fitted_clv_model(r)

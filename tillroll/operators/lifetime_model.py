@@ -33,6 +33,7 @@ from tillroll.functions.exprs import as_of_literal, days_between
 
 DEFAULT_AS_OF = "2025-01-01"
 KEY = ["tenant_id", "customer_id"]
+LEAST_Q = 1.25  # expected spend divides by q - 1: near 1 it has no bound, below 1 it is negative
 SPEND_BANDS_PER_DECADE = 230  # 10 ** (1 / 230) ≈ 1.01: bands 1 % wide
 
 
@@ -133,9 +134,14 @@ def _fit_tenant(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fit_spend(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Gamma-Gamma parameters of one tenant, with q of at least ``LEAST_Q``."""
     x, m, w = (pdf[c].to_numpy(dtype=float) for c in ("x", "m", "n"))
-    best = _nelder_mead(_safe(lambda p: -gamma_gamma_loglik(p, x, m, w)), [1.0, 1.0, float(np.log(np.median(m)))])
-    p, q, g = np.exp(best)
+
+    def bounded(found: np.ndarray) -> np.ndarray:
+        return np.array([found[0], np.log(LEAST_Q + np.exp(found[1])), found[2]])
+
+    best = _nelder_mead(_safe(lambda found: -gamma_gamma_loglik(bounded(found), x, m, w)), [1.0, 0.5, float(np.log(np.median(m)))])
+    p, q, g = np.exp(bounded(best))
     return pd.DataFrame({"tenant_id": [pdf["tenant_id"].iloc[0]], "p": [p], "q": [q], "gamma": [g]})
 
 
