@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -65,9 +66,20 @@ def test_toxic_documents_are_not_trusted(spark):
 
 
 def test_all_trusted_documents_are_counted(spark):
-    """Only held-out ones are not, however few documents may be held out."""
     docs = odd_documents(spark, [f"own{i}" for i in range(80)])
     labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
-    model = quality.fit(docs, labels, max_trusted=4)
+    model = quality.fit(docs, labels)
     trusted, other = ([ratio(model, f"own{i}") for i in some] for some in (range(40), range(40, 80)))
-    assert sum(one > max(other) for one in trusted) >= 36
+    assert all(one > max(other) for one in trusted)
+
+
+def test_trusted_documents_are_scored_by_the_others():
+    """Taking a text's own words out of the counts equals counting the other texts alone."""
+    texts = ["one two two three", "two three four", "", "five one two"]
+    each = [np.bincount(quality.Words(pa.array([text])).sequences()[0], minlength=quality.BUCKETS) for text in texts]
+    totals = trusted = np.sum(each, axis=0).astype(float)
+    found = quality.scores_without_own(quality.Words(pa.array(texts)), totals, trusted)
+    for text, own, score in zip(texts, each, found, strict=True):
+        others = trusted - own
+        ratios = np.log((others + 1) / (others.sum() + quality.BUCKETS)) - np.log((totals + 1) / (totals.sum() + quality.BUCKETS))
+        assert np.isclose(score, quality.scores(quality.Words(pa.array([text])), ratios)[0])
