@@ -31,5 +31,9 @@ def test_copies_are_summed_but_counted_once(spark):
             assert rows == {"a": (3, 1, 6, 60), "b": (1, 0, 10, 100)}
 
 
+def test_new_products_do_not_copy_rows_to_count_buyers(spark):
+    assert "Expand" not in plan(products.new_products(*tables(spark)))
+
+
 def test_top_products_do_not_copy_rows_to_count_buyers(spark):
     assert "Expand" not in plan(products.top_products(*tables(spark)))
