@@ -37,3 +37,10 @@ def test_new_products_do_not_copy_rows_to_count_buyers(spark):
 
 def test_top_products_do_not_copy_rows_to_count_buyers(spark):
     assert "Expand" not in plan(products.top_products(*tables(spark)))
+
+
+def test_only_lines_of_listed_products_are_moved_to_count_buyers(spark):
+    for report in (products.new_products, products.top_products):
+        assert "LeftSemi" in plan(report(*tables(spark)))
+        rows = report(*tables(spark), limit=1).collect()
+        assert [(r.product_id, r.transactions, r.customers) for r in rows] == [("b", 1, 0)]
