@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tillroll.operators import products
+from tillroll.operators import discounts, products
 
 AT = dt.datetime(2024, 12, 20, 10)
 
@@ -44,3 +44,10 @@ def test_only_lines_of_listed_products_are_moved_to_count_buyers(spark):
         assert "LeftSemi" in plan(report(*tables(spark)))
         rows = report(*tables(spark), limit=1).collect()
         assert [(r.product_id, r.transactions, r.customers) for r in rows] == [("b", 1, 0)]
+
+
+def test_only_lines_of_listed_products_are_moved_to_count_their_receipts(spark):
+    lines, _, stored = tables(spark)
+    report = discounts.discount_by_product(lines, stored.distinct())
+    assert "LeftSemi" in plan(report)
+    assert {r.product_id: (r.rank, r.transactions, int(r.discount_amount)) for r in report.collect()} == {"a": (1, 3, 10), "b": (2, 1, 10)}
