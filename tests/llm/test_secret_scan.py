@@ -80,11 +80,25 @@ def test_no_value_is_both_learned_and_held_out(spark):
     rng = random.Random(6)
     keys = ["".join(rng.choices("0123456789abcdef", k=30)) for _ in range(60)]
     texts = [f"{before} token = {key} here." for key in keys for before in ("It says", "Then came the")] + [f"See page{i}.example.com now." for i in range(60)]
-    contexts, labels, held = secret_scan.findings_by_rule(secret_scan.find_candidates(odd_documents(spark, texts)), 1000)
+    rows = secret_scan.findings_by_rule(secret_scan.find_candidates(odd_documents(spark, texts))).collect()
+    contexts, labels, held = secret_scan.shown([bytes(row.context) for row in rows], [row.secret for row in rows])
     assert len(contexts) == 2 * 3 * 60 + 60 and labels.sum() == 360
     for value in [*keys, *(f"page{i}.example.com" for i in range(60))]:
         assert len({h for one, h in zip(contexts, held, strict=True) if value.encode() in one}) == 1
-    assert 0.05 < held.mean() < 0.4
+    assert 0.4 < held.mean() < 0.6  # each half of the network judges what the other one learns
+
+
+def test_every_finding_is_learned_and_judged(spark, monkeypatch):
+    """12,000 made-up keys and as many harmless strings, more than one shard."""
+    rng = random.Random(8)
+    texts = [" ".join(f"token = {rng.randbytes(15).hex()} is page{rng.randrange(10**6)}.example.com" for _ in range(100)) for _ in range(120)]
+    counted = []
+    whole = secret_scan.whole_network
+    monkeypatch.setattr(secret_scan, "whole_network", lambda *given: counted.append(given[2:4]) or whole(*given))
+    _, model = secret_scan.train_on_rules(odd_documents(spark, texts))
+    [(labels, counts)] = counted
+    assert counts[labels == 0].sum() == 12_000 and counts[labels == 1].sum() == 36_000
+    assert 0 < model.threshold < 1
 
 
 def test_stretches_do_not_change_scores(monkeypatch):
