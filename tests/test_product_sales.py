@@ -3,6 +3,7 @@
 import datetime as dt
 
 from tillroll.operators import discounts, products
+from tillroll.plans import bundles
 
 AT = dt.datetime(2024, 12, 20, 10)
 
@@ -51,3 +52,12 @@ def test_only_lines_of_listed_products_are_moved_to_count_their_receipts(spark):
     report = discounts.discount_by_product(lines, stored.distinct())
     assert "LeftSemi" in plan(report)
     assert {r.product_id: (r.rank, r.transactions, int(r.discount_amount)) for r in report.collect()} == {"a": (1, 3, 10), "b": (2, 1, 10)}
+
+
+def test_reports_on_baskets_read_the_saved_sales_without_moving_rows(spark):
+    lines, receipts, stored = tables(spark)
+    base = bundles.saved_sales(lines, receipts, stored)
+    assert sorted(base.collect()) == sorted(products.sales_base(lines, receipts, stored).select(base.columns).collect())
+    found = products.baskets(lines, receipts, stored, base)
+    assert "Exchange" not in plan(found)
+    assert sorted(found.collect()) == sorted(products.baskets(lines, receipts, stored).collect())
