@@ -4,6 +4,7 @@ import datetime as dt
 
 from tillroll.operators import discounts, products
 from tillroll.plans import bundles
+from tillroll.sources import exports, keyed
 
 AT = dt.datetime(2024, 12, 20, 10)
 
@@ -61,3 +62,23 @@ def test_reports_on_baskets_read_the_saved_sales_without_moving_rows(spark):
     found = products.baskets(lines, receipts, stored, base)
     assert "Exchange" not in plan(found)
     assert sorted(found.collect()) == sorted(products.baskets(lines, receipts, stored).collect())
+
+
+def test_snapshot_takes_documents_that_were_calculated_already(spark):
+    columns = "tenant_id string, metric_name string, document string, calculated_at timestamp_ntz"
+    documents = spark.createDataFrame([("t", "top_products", "new", AT, "product"), ("t", "price_segments", "new", AT, "product"), ("t", "peak_days", "new", AT, "time")], f"{columns}, bundle string")
+    previous = spark.createDataFrame([("t", "top_products", "old", AT), ("u", "top_products", "old", AT)], columns)
+    found = bundles.product_report_snapshot(*tables(spark), previous, documents=documents)
+    assert sorted((r.tenant_id, r.metric_name, r.document) for r in found.collect()) == [("t", "top_products", "new"), ("u", "top_products", "old")]
+
+
+def test_a_million_stored_rows_are_read_by_several_tasks():
+    assert keyed.buckets_for(1_000_000) >= 4
+
+
+def test_lines_stored_by_file_are_dealt_out_to_be_typed(spark):
+    rows = [("t", "ПродажаСтроки.txt", 1, AT, i, b"no key") for i in range(20)]
+    lines = spark.createDataFrame(rows, "tenant_code string, file_name string, batch_id long, exported_at timestamp_ntz, line_no long, raw binary")
+    dealt = exports.export_rejects(lines, deal=True)
+    assert "hashpartitioning(tenant_code" in plan(dealt)
+    assert sorted(dealt.collect()) == sorted(exports.export_rejects(lines).collect()) and dealt.count() == 20
